@@ -1,0 +1,90 @@
+"""Exact, order-independent sums of money and distance.
+
+Floating-point sums depend on the order rows meet, so the same query could
+return different last digits on different partitionings.  Money arrives in
+whole cents and distance in thousandths of a mile, so each value is summed as
+a fixed-point ``bigint`` (exact, associative, and cheap inside generated code)
+and divided once at the end.  Values that cannot be represented that way (NaN,
+infinities, magnitudes beyond 1e15) switch the whole group to an ordinary
+double sum, which keeps IEEE semantics such as a NaN fare making the sum NaN.
+
+Aggregation is split into partial and final steps so that stored partial
+aggregates (per hour, per delivery, per streaming batch) can be merged later
+without losing exactness.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Largest magnitude summed in fixed point; beyond it the group falls back to doubles.
+FIXED_POINT_LIMIT = 1e15
+
+
+@dataclass(frozen=True)
+class SumSpec:
+    """A summed measure: output name, source expression and fixed-point scale."""
+
+    name: str
+    expr: Column
+    scale: int
+
+
+def _fixed(expr: Column, scale: int) -> Column:
+    representable = ~F.isnan(expr) & (F.abs(expr) < F.lit(FIXED_POINT_LIMIT))
+    return F.when(representable, F.rint(expr * F.lit(float(10**scale))).cast("bigint"))
+
+
+def _unrepresentable(expr: Column) -> Column:
+    return F.when(F.isnan(expr) | (F.abs(expr) >= F.lit(FIXED_POINT_LIMIT)), F.lit(1)).otherwise(F.lit(0))
+
+
+def partial_sums(spec: SumSpec) -> list[Column]:
+    """Aggregate expressions of the partial state of ``spec``.
+
+    Columns: ``<name>__fx`` fixed-point sum, ``<name>__fl`` double sum,
+    ``<name>__bad`` 1 when some value was not representable, ``<name>__n``
+    count of non-NULL values.
+    """
+    n = spec.name
+    return [
+        F.sum(_fixed(spec.expr, spec.scale)).alias(f"{n}__fx"),
+        F.sum(spec.expr).alias(f"{n}__fl"),
+        F.max(_unrepresentable(spec.expr)).alias(f"{n}__bad"),
+        F.count(spec.expr).alias(f"{n}__n"),
+    ]
+
+
+def merge_partials(name: str) -> list[Column]:
+    """Aggregate expressions that merge stored partial states of ``name``."""
+    return [
+        F.sum(f"{name}__fx").alias(f"{name}__fx"),
+        F.sum(f"{name}__fl").alias(f"{name}__fl"),
+        F.max(f"{name}__bad").alias(f"{name}__bad"),
+        F.sum(f"{name}__n").alias(f"{name}__n"),
+    ]
+
+
+def final_sum(name: str, scale: int) -> Column:
+    """Sum from a partial state; NULL when no value was present."""
+    fixed = F.col(f"{name}__fx").cast("double") / F.lit(float(10**scale))
+    return F.when(F.col(f"{name}__bad") == 1, F.col(f"{name}__fl")).otherwise(fixed)
+
+
+def final_avg(name: str, scale: int) -> Column:
+    """Mean over non-NULL values from a partial state; NULL when there were none."""
+    return F.try_divide(final_sum(name, scale), F.col(f"{name}__n").cast("double"))
+
+
+def exact_sum(expr: Column, scale: int) -> Column:
+    """One-step exact sum, for use directly inside ``agg``."""
+    fixed = F.sum(_fixed(expr, scale)).cast("double") / F.lit(float(10**scale))
+    return F.when(F.max(_unrepresentable(expr)) == 1, F.sum(expr)).otherwise(fixed)
+
+
+def exact_avg(expr: Column, scale: int) -> Column:
+    """One-step exact mean over non-NULL values, for use directly inside ``agg``."""
+    return F.try_divide(exact_sum(expr, scale), F.count(expr).cast("double"))
