@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import cleaning, metrics
-from ridelens.plans.sql_fragments import CLEAN_CTE, MONTH, REVENUE, VALID, miles_avg, miles_sum, money_avg, money_sum
+from ridelens.plans.sql_fragments import CLEAN_CTE, VALID, miles_avg, miles_sum, money_avg, money_sum
 from ridelens.schema import TRIP_COLUMNS
 from ridelens.sources.trips import harmonize_layout, read_legacy_trips, read_trips, table_path
 
