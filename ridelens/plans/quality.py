@@ -83,6 +83,27 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.schema_drift_report(spark, trips(spark, tables_dir), legacy_trips(spark, tables_dir))
 
 
+def _layout_sql(table: str, side: str) -> str:
+    spark_type = (
+        "CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' "
+        "WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' "
+        "ELSE lower(data_type) END"
+    )
+    return (
+        f"SELECT column_name, ordinal_position AS {side}_pos, {spark_type} AS {side}_type "
+        f"FROM information_schema.columns WHERE table_name = '{table}'"
+    )
+
+
+SCHEMA_DRIFT_REPORT_SQL = (
+    f"WITH c AS ({_layout_sql('trips', 'current')}), l AS ({_layout_sql('legacy_trips', 'legacy')}) "
+    "SELECT column_name, current_type, legacy_type, CASE WHEN legacy_type IS NULL THEN 'only_current' "
+    "WHEN current_type IS NULL THEN 'only_legacy' WHEN current_type = legacy_type THEN 'same' "
+    "ELSE 'type_changed' END AS status FROM c FULL OUTER JOIN l USING (column_name) "
+    "ORDER BY COALESCE(current_pos, 10000), legacy_pos"
+)
+
+
 def count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file, raw rows against cleaned plus quarantined rows."""
     return quality.count_reconciliation(trips(spark, tables_dir))

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelens.functions.trips import parse_time_text
 from ridelens.schema import LEGACY_TRIP_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
@@ -36,32 +37,42 @@ def read_legacy_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEGACY_TRIP_SCHEMA).parquet(path)
 
 
+def month_glob(raw_dir: str, months: Iterable[str] | None, pattern: str = DEFAULT_MONTH_PATTERN) -> str:
+    """One path glob naming the monthly files of ``months`` (all months when ``None``)."""
+    if months is None:
+        return os.path.join(raw_dir, pattern.format(month="*"))
+    names = [pattern.format(month=m) for m in sorted(set(months))]
+    if not names:
+        raise FileNotFoundError(f"no months requested for {os.path.join(raw_dir, pattern)}")
+    return os.path.join(raw_dir, names[0] if len(names) == 1 else "{" + ",".join(names) + "}")
+
+
 def scan_months(
     spark: SparkSession,
     raw_dir: str,
-    months: Iterable[str],
+    months: Iterable[str] | None = None,
     pattern: str = DEFAULT_MONTH_PATTERN,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Read the monthly files of ``months`` from ``raw_dir`` as one table.
+    """Read the monthly files of ``months`` (default: every month present) as one table.
 
-    Requested months without a file are skipped.  When none of them exists a
+    Requested months without a file are skipped; when none exists a
     ``FileNotFoundError`` naming the pattern is raised.  All members are
     listed by one brace glob, so Spark's own listing decides what exists and
-    the files of one relation are scanned in parallel.  Files whose layouts
-    differ are merged by column name, as Parquet schema merging does.
+    the files form one relation scanned in parallel.  With ``schema`` the
+    files are read with it (a column missing from a file reads as NULL);
+    otherwise their layouts are merged by column name.
     """
-    months = sorted(set(months))
-    if not months:
-        raise FileNotFoundError(f"no months requested for {os.path.join(raw_dir, pattern)}")
-    names = [pattern.format(month=m) for m in months]
-    glob = os.path.join(raw_dir, "{" + ",".join(names) + "}" if len(names) > 1 else names[0])
+    glob = month_glob(raw_dir, months, pattern)
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("mergeSchema", "true")
     try:
-        return spark.read.option("mergeSchema", "true").parquet(glob)
+        df = reader.parquet(glob)
+        if schema is not None and not df.inputFiles():
+            raise FileNotFoundError(f"none of the requested monthly files exists: {glob}")
+        return df
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            raise FileNotFoundError(
-                f"none of the requested monthly files exists: {os.path.join(raw_dir, pattern)} for {months}"
-            ) from err
+        if any(tag in str(err) for tag in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
+            raise FileNotFoundError(f"none of the requested monthly files exists: {glob}") from err
         raise
 
 
