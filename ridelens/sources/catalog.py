@@ -9,6 +9,7 @@ error into a row instead of a failure.
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Iterator
 from urllib.parse import unquote, urlparse
@@ -100,32 +101,30 @@ def _inspect_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def _local_path(uri: str) -> str:
+    parsed = urlparse(uri)
+    return posixpath.normpath(unquote(parsed.path)) if parsed.scheme else os.path.abspath(uri)
+
+
 def list_parquet_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
-    """URIs of the files directly in ``folder`` whose names end in ``suffix``.
+    """URIs of the files directly in ``folder`` whose names end in ``suffix``, sorted.
 
     The listing is Spark's (so any Hadoop file system works) and keeps
-    zero-byte files; entries in subfolders are left out.
+    zero-byte files; entries inside subfolders are left out.  An absent or
+    empty folder gives an empty list.
     """
     try:
-        listing = (
+        files = (
             spark.read.format("binaryFile")
             .option("pathGlobFilter", f"*{suffix}")
             .option("recursiveFileLookup", "true")
             .load(folder)
+            .inputFiles()
         )
-        files = listing.inputFiles()
     except AnalysisException:
         return []
-    root = urlparse(files[0]).path if files else ""
-    base = posixpath.normpath(unquote(urlparse(folder).path if "://" in folder or folder.startswith("file:") else folder))
-    del root
-    return sorted(f for f in files if posixpath.dirname(unquote(urlparse(f).path)) == posixpath.normpath(_abs(base)))
-
-
-def _abs(path: str) -> str:
-    import os
-
-    return os.path.abspath(path) if not path.startswith("/") else path
+    parent = _local_path(folder)
+    return sorted(f for f in files if posixpath.dirname(_local_path(f)) == parent)
 
 
 def inspect_folder(spark: SparkSession, folder: str) -> DataFrame:
