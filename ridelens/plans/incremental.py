@@ -1,18 +1,23 @@
 """Incremental loads: deliveries into the cleaned store, and a monthly table kept current by merge.
 
-Both jobs process one monthly delivery at a time in ascending order and
-record each committed delivery in a ledger (a small Parquet table).  A
-restart skips what the ledger lists and redoes a delivery that stopped
-halfway: the data write of a delivery only replaces partitions keyed by that
-delivery (dynamic partition overwrite, staged by Spark and moved on commit),
-so a redo cannot leave partial or duplicate rows, and the ledger entry is
-written only after the data commit.
+Both jobs process one monthly delivery at a time in ascending order.  A
+delivery's rows live in their own folder, ``file_month=<delivery>/``, split
+inside by ``pickup_month`` (late rows sit under their earlier pickup month).
+Loading a delivery is one static overwrite of that folder, so reloading it
+replaces exactly its rows and touches no other delivery.
+
+A ledger (a small Parquet table) records ``started`` before and
+``committed`` after each load.  A restart skips deliveries whose latest
+entry is ``committed`` and redoes the rest, including one that stopped
+halfway: Spark stages the files of an unfinished job outside the visible
+folder, and the redo overwrites the delivery's folder again.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import time
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -24,7 +29,7 @@ from ridelens.operators.metrics import merge_trip_partials, monthly_columns, par
 from ridelens.schema import CLEAN_TRIP_SCHEMA, MONTHLY_METRICS_DDL, TRIP_SCHEMA
 from ridelens.sources.trips import DEFAULT_MONTH_PATTERN, scan_months
 
-LEDGER_DDL = "file_month string, job string, rows bigint, loaded_at timestamp"
+LEDGER_DDL = "file_month string, job string, status string, rows bigint, seq bigint"
 
 
 def discover_months(spark: SparkSession, raw_dir: str, pattern: str = DEFAULT_MONTH_PATTERN) -> list[str]:
@@ -39,39 +44,43 @@ def discover_months(spark: SparkSession, raw_dir: str, pattern: str = DEFAULT_MO
 
 
 def committed_deliveries(spark: SparkSession, ledger_dir: str, job: str) -> set[str]:
-    """Deliveries the ledger records as committed for ``job``."""
+    """Deliveries whose latest ledger entry for ``job`` is ``committed``."""
     try:
         ledger = spark.read.schema(LEDGER_DDL).parquet(ledger_dir)
+        latest = (
+            ledger.filter(F.col("job") == job)
+            .groupBy("file_month")
+            .agg(F.max_by("status", "seq").alias("status"))
+            .filter(F.col("status") == "committed")
+        )
+        return {r[0] for r in latest.collect()}
     except AnalysisException:
         return set()
-    return {r[0] for r in ledger.filter(F.col("job") == job).select("file_month").distinct().collect()}
 
 
-def _record(spark: SparkSession, ledger_dir: str, job: str, month: str, rows: int) -> None:
-    entry = spark.createDataFrame([(month, job, rows)], "file_month string, job string, rows bigint")
-    entry.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(ledger_dir)
+def _record(spark: SparkSession, ledger_dir: str, job: str, month: str, status: str, rows: int | None = None) -> None:
+    entry = spark.createDataFrame([(month, job, status, rows, time.time_ns() // 1000)], LEDGER_DDL)
+    entry.coalesce(1).write.mode("append").parquet(ledger_dir)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
+def delivery_folder(root: str, month: str) -> str:
+    """The folder holding one delivery's rows under a store or state root."""
+    return os.path.join(root, f"file_month={month}")
 
-def load_delivery(spark: SparkSession, raw_dir: str, store_dir: str, month: str, pattern: str = DEFAULT_MONTH_PATTERN) -> int:
-    """Clean one delivery and write it under (pickup_month, file_month) partitions of the store.
 
-    Only the partitions of this delivery are replaced, so reloading it leaves
-    other deliveries untouched; late rows land under their own (earlier)
-    pickup month.  Returns the number of rows written.
-    """
+def load_delivery(
+    spark: SparkSession, raw_dir: str, store_dir: str, month: str, pattern: str = DEFAULT_MONTH_PATTERN
+) -> int:
+    """Clean one delivery and replace its folder in the store; returns the rows written."""
     raw = scan_months(spark, raw_dir, [month], pattern, schema=TRIP_SCHEMA)
     seen = Observation(f"delivery_{month}")
-    cleaned = clean_trips(raw).observe(seen, F.count(F.lit(1)).alias("rows"))
-    _overwrite_partitions(cleaned, store_dir, ["pickup_month", "file_month"])
+    cleaned = clean_trips(raw).observe(seen, F.count(F.lit(1)).alias("rows")).drop("file_month")
+    (
+        cleaned.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("pickup_month")
+        .parquet(delivery_folder(store_dir, month))
+    )
     return int(seen.get["rows"])
 
 
@@ -92,8 +101,9 @@ def incremental_load(
     for month in todo:
         if month in done and month not in forced:
             continue
+        _record(spark, ledger_dir, "cleaned_store", month, "started")
         rows = load_delivery(spark, raw_dir, store_dir, month, pattern)
-        _record(spark, ledger_dir, "cleaned_store", month, rows)
+        _record(spark, ledger_dir, "cleaned_store", month, "committed", rows)
         loaded.append(month)
     return loaded
 
@@ -105,33 +115,63 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 STATE_DDL = (
     "pickup_month string, file_month string, trips bigint, "
-    + ", ".join(
-        f"{m}__fx bigint, {m}__fl double, {m}__bad int, {m}__n bigint" for m in ("revenue", "miles", "tips")
-    )
+    + ", ".join(f"{m}__fx bigint, {m}__fl double, {m}__bad int, {m}__n bigint" for m in ("revenue", "miles", "tips"))
 )
 
 
+def _reached(state: DataFrame, month: str) -> DataFrame:
+    return state.filter(F.col("file_month") == month).select(F.col("pickup_month").alias("reached")).distinct()
+
+
 def apply_delivery(
     spark: SparkSession, raw_dir: str, state_dir: str, table_dir: str, month: str, pattern: str = DEFAULT_MONTH_PATTERN
 ) -> None:
     """Merge one delivery into the stored monthly table.
 
     1. The delivery's exact partial aggregate per pickup month replaces its
-       own (pickup_month, file_month) partitions of the state; applying it
-       twice writes the same partitions.
-    2. The months this delivery reaches (late rows included) are recomputed
-       from the state of all deliveries and overwrite only their partitions
-       of the monthly table; other months stay as they are.
+       own folder of the state (applying it twice writes the same state).
+    2. The months it reaches now or reached before (late rows included) are
+       recomputed from the state of all deliveries and overwrite only their
+       partitions of the monthly table; other months stay as they are.  A
+       month left without trips keeps a row with 0 trips, which readers skip.
     """
+    state = spark.read.schema(STATE_DDL).parquet(state_dir) if _exists(spark, state_dir) else None
+    before = _reached(state, month).collect() if state is not None else []
+
     raw = scan_months(spark, raw_dir, [month], pattern, schema=TRIP_SCHEMA)
-    partial = partial_trip_aggregate(clean_trips(raw), ["pickup_month", "file_month"])
-    _overwrite_partitions(partial, state_dir, ["pickup_month", "file_month"])
+    partial = partial_trip_aggregate(clean_trips(raw), ["pickup_month"])
+    (
+        partial.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("pickup_month")
+        .parquet(delivery_folder(state_dir, month))
+    )
 
     state = spark.read.schema(STATE_DDL).parquet(state_dir)
-    reached = state.filter(F.col("file_month") == month).select(F.col("pickup_month").alias("reached")).distinct()
-    affected = state.join(reached, state["pickup_month"].eqNullSafe(reached["reached"]), "left_semi")
-    recomputed = monthly_columns(affected.groupBy("pickup_month").agg(*merge_trip_partials()))
-    _overwrite_partitions(recomputed, table_dir, ["pickup_month"])
+    reached = _reached(state, month)
+    if before:
+        reached = reached.union(spark.createDataFrame([(r[0],) for r in before], "reached string")).distinct()
+    merged = state.join(reached, state["pickup_month"].eqNullSafe(reached["reached"]), "left_semi")
+    merged = merged.groupBy("pickup_month").agg(*merge_trip_partials())
+    recomputed = reached.join(merged, reached["reached"].eqNullSafe(merged["pickup_month"]), "left").select(
+        F.col("reached").alias("pickup_month"),
+        F.coalesce(F.col("trips"), F.lit(0)).alias("trips"),
+        *[c for c in merged.columns if c not in ("pickup_month", "trips")],
+    )
+    (
+        monthly_columns(recomputed)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("pickup_month")
+        .parquet(table_dir)
+    )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).inputFiles())
+    except AnalysisException:
+        return False
 
 
 def upsert_monthly_metrics(
@@ -141,27 +181,31 @@ def upsert_monthly_metrics(
     table_dir: str,
     ledger_dir: str,
     months: Iterable[str] | None = None,
+    reload: Iterable[str] = (),
     pattern: str = DEFAULT_MONTH_PATTERN,
 ) -> list[str]:
-    """Apply every delivery not yet applied, in ascending order; returns the months applied."""
+    """Apply every delivery not yet applied (plus those in ``reload``), in ascending order."""
     todo = sorted(set(months) if months is not None else discover_months(spark, raw_dir, pattern))
     done = committed_deliveries(spark, ledger_dir, "monthly_metrics")
+    forced = set(reload)
     applied = []
     for month in todo:
-        if month in done:
+        if month in done and month not in forced:
             continue
+        _record(spark, ledger_dir, "monthly_metrics", month, "started")
         apply_delivery(spark, raw_dir, state_dir, table_dir, month, pattern)
-        _record(spark, ledger_dir, "monthly_metrics", month, 0)
+        _record(spark, ledger_dir, "monthly_metrics", month, "committed")
         applied.append(month)
     return applied
 
 
 def read_monthly_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored monthly metrics table, in its column order, by month."""
+    """The stored monthly metrics table (months with trips), in its column order, by month."""
     cols = [c.split()[0] for c in MONTHLY_METRICS_DDL.split(",")]
     return (
         spark.read.schema(MONTHLY_METRICS_DDL)
         .parquet(table_dir)
+        .filter(F.col("trips") > 0)
         .select(cols)
         .orderBy(F.col("pickup_month").asc_nulls_first())
     )

@@ -65,6 +65,8 @@ CLEAN_TRIP_SCHEMA = T.StructType(
     ]
 )
 
+QUARANTINE_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("reject_reason", T.StringType())])
+
 MONTHLY_METRICS_DDL = (
     "pickup_month string, trips bigint, total_revenue double, avg_revenue_per_trip double, "
     "total_miles double, avg_trip_miles double, total_tips double, avg_tip double"

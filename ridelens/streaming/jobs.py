@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.exact import SumSpec, final_sum, partial_sums
 from ridelens.operators.cleaning import clean_trips, quarantine_trips, with_trip_columns
 from ridelens.operators.metrics import monthly_columns, trip_partials
-from ridelens.schema import CLEAN_TRIP_SCHEMA, MONEY_SCALE, MONTHLY_METRICS_DDL, TRIP_COLUMNS, TRIP_SCHEMA
+from ridelens.schema import CLEAN_TRIP_SCHEMA, MONEY_SCALE, MONTHLY_METRICS_DDL, QUARANTINE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from ridelens.functions.trips import valid_filter
 from ridelens.streaming.common import (
     batch_log_sink,
@@ -91,7 +91,7 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """The quarantine written by :func:`ingest_trips`."""
-    return spark.read.schema(TRIP_SCHEMA.add("reject_reason", "string")).parquet(quarantine_dir)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_dir)
 
 
 def _windowed_counts(stream: DataFrame, duration: str, keys: list[str], with_revenue: bool) -> DataFrame:
