@@ -40,12 +40,18 @@ def _date_hour_counts(clean: DataFrame) -> DataFrame:
 
 
 def weekday_hour_heatmap(clean: DataFrame) -> DataFrame:
-    """Trips per (weekday 1=Monday..7, hour), the weekday's distinct dates, and trips per date."""
+    """Trips per (weekday 1=Monday..7, hour), the weekday's distinct dates, and trips per date.
+
+    One scan: trips collapse to (date, hour) counts; a window per weekday over
+    that calendar-bounded aggregate counts the weekday's dates.
+    """
     per_date_hour = _date_hour_counts(clean).withColumn("day_of_week", (F.weekday("pickup_date") + 1).cast("int"))
-    cells = per_date_hour.groupBy("day_of_week", "pickup_hour").agg(F.sum("trips").cast("bigint").alias("trips"))
-    days = per_date_hour.groupBy("day_of_week").agg(F.countDistinct("pickup_date").cast("bigint").alias("days"))
+    with_days = per_date_hour.withColumn(
+        "days", F.size(F.collect_set("pickup_date").over(Window.partitionBy("day_of_week")))
+    )
     return (
-        cells.join(days, "day_of_week")
+        with_days.groupBy("day_of_week", "pickup_hour")
+        .agg(F.sum("trips").cast("bigint").alias("trips"), F.first("days").cast("bigint").alias("days"))
         .select(
             "day_of_week",
             F.col("pickup_hour").cast("int").alias("pickup_hour"),
@@ -61,28 +67,24 @@ def rolling_7day_trips(clean: DataFrame, days: int = 7) -> DataFrame:
     """Trips per date and over the ``days`` calendar days ending that date.
 
     Each date's count is sent to itself and the following ``days - 1`` dates
-    with an explode and summed there, so missing dates count as 0 and no
-    single-partition window is needed.
+    with an explode and summed there, so missing dates count as 0; the date's
+    own count travels with offset 0.  One scan, no join and no
+    single-partition window.
     """
     daily = _with_pickup(clean).groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"))
-    spread = (
-        daily.select(
-            F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset"),
-            "pickup_date",
-            "trips",
-        )
-        .select(F.date_add("pickup_date", F.col("offset")).alias("pickup_date"), "trips")
-        .groupBy("pickup_date")
-        .agg(F.sum("trips").cast("bigint").alias("trips_7d"))
-    )
+    spread = daily.select(
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset"),
+        "pickup_date",
+        "trips",
+    ).select(F.date_add("pickup_date", F.col("offset")).alias("pickup_date"), "trips", "offset")
     return (
-        daily.join(spread, "pickup_date")
-        .select(
-            "pickup_date",
-            F.col("trips").cast("bigint"),
-            "trips_7d",
-            (F.col("trips_7d") / F.lit(float(days))).alias("avg_7d"),
+        spread.groupBy("pickup_date")
+        .agg(
+            F.sum(F.when(F.col("offset") == 0, F.col("trips"))).cast("bigint").alias("trips"),
+            F.sum("trips").cast("bigint").alias("trips_7d"),
         )
+        .filter(F.col("trips").isNotNull())
+        .select("pickup_date", "trips", "trips_7d", (F.col("trips_7d") / F.lit(float(days))).alias("avg_7d"))
         .orderBy("pickup_date")
     )
 

@@ -58,3 +58,38 @@ def test_read_back_prunes_month_partitions(spark, scratch):
     assert "PartitionFilters" in plan and "2025-02" in plan
     assert stored.count() == 1
 
+
+
+SINGLE_SCAN_QUERIES = [
+    ("calendar", "weekday_hour_heatmap"),
+    ("calendar", "rolling_7day_trips"),
+    ("calendar", "month_over_month_growth"),
+    ("zones", "revenue_rollup_borough_month"),
+    ("zones", "airport_trip_metrics"),
+    ("zones", "zone_reference_check"),
+    ("quality", "trip_quality_report"),
+    ("distributions", "fare_percentiles_exact"),
+]
+
+
+def test_multi_branch_queries_scan_trips_once(spark, small_tables):
+    import importlib
+    import re
+
+    for module_name, query in SINGLE_SCAN_QUERIES:
+        df = getattr(importlib.import_module(f"ridelens.plans.{module_name}"), query)(spark, small_tables)
+        df.collect()
+        plan = _final_plan(df)
+        scans = re.findall(r"FileScan parquet .*?\[file:[^\]]*/trips\.parquet\]", plan)
+        assert len(scans) == 1, query
+
+
+def _final_plan(df) -> str:
+    """The executed plan after adaptive re-planning (simple format)."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    plan = out.getvalue()
+    if "== Final Plan ==" in plan:
+        plan = plan[plan.index("== Final Plan ==") : plan.index("== Initial Plan ==")]
+    return plan
