@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -98,11 +97,6 @@ def pagerank(
     return ranks_at(step, shift).select(F.col("node"), F.col("r").alias("rank"))
 
 
-def iterations_for(tol: float, damping: float = 0.85) -> int:
-    """Worst-case iterations for an L1 error below ``tol`` from any start."""
-    return math.ceil(math.log(tol / 2.0) / math.log(damping))
-
-
 def zone_flow_pagerank(spark: SparkSession, clean: DataFrame, work_dir: str, damping: float = 0.85) -> DataFrame:
     """PageRank of zones over valid trips, edge weights = trip counts."""
     ranks = pagerank(spark, flow_edges(clean), work_dir, damping)

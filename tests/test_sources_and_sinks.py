@@ -110,6 +110,17 @@ def test_report_labels(spark):
     assert (rows[1].revenue_label, rows[1].trips_label) == ("$0.2M", "0.2M")  # 0.25 rounds half to even
 
 
+def test_printable_grand_total_labels(spark):
+    from ridelens.operators.report import grand_totals_labelled
+
+    monthly = spark.createDataFrame(
+        [("2025-01", 1234, 1234.5), (None, 1, 0.06)], "pickup_month string, trips bigint, total_revenue double"
+    )
+    row = grand_totals_labelled(monthly).first()
+    assert (row.total_revenue, row.total_trips, row.revenue_label, row.trips_label) == (
+        1234.56, 1235, "$1,234.56", "1,235")
+
+
 def test_summary_json_is_an_array_of_one_object(spark, scratch):
     clean = cleaning.clean_trips(trips_frame(spark, sample_rows()[6:8]))
     folder = os.path.join(scratch, "summary")
