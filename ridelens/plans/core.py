@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.functions.trips import distance_ok, fare_ok, total_revenue as revenue_expr
 from ridelens.operators import cleaning, metrics
-from ridelens.plans.sql_fragments import CLEAN_CTE, VALID, miles_avg, miles_sum, money_avg, money_sum
+from ridelens.plans.sql_fragments import CLEAN_CTE, REVENUE, VALID, miles_avg, miles_sum, money_avg, money_sum
 from ridelens.schema import TRIP_COLUMNS
 from ridelens.sources.trips import harmonize_layout, read_legacy_trips, read_trips, table_path
 
@@ -167,3 +168,36 @@ FULL_YEAR_MONTHLY_METRICS_SQL = (
     "FROM clean GROUP BY pickup_month ORDER BY pickup_month NULLS FIRST"
 )
 
+
+
+def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows and valid trips of the trip table, in one pass."""
+    return metrics.row_counts(trips(spark, tables_dir))
+
+
+ROW_COUNTS_SQL = f"SELECT COUNT(*) AS raw_rows, COUNT(*) FILTER (WHERE {VALID}) AS clean_rows FROM trips"
+
+
+def filter_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip rows passing the distance test alone (0 < trip_miles < 200)."""
+    return trips(spark, tables_dir).filter(distance_ok())
+
+
+FILTER_DISTANCE_SQL = f"SELECT {', '.join(TRIP_COLUMNS)} FROM trips WHERE trip_miles > 0 AND trip_miles < 200"
+
+
+def filter_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip rows passing the fare test alone (base_passenger_fare > 0)."""
+    return trips(spark, tables_dir).filter(fare_ok())
+
+
+FILTER_FARE_SQL = f"SELECT {', '.join(TRIP_COLUMNS)} FROM trips WHERE base_passenger_fare > 0"
+
+
+def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip row with its total revenue (the eight charges, NULL as 0), valid or not."""
+    raw = trips(spark, tables_dir)
+    return raw.withColumn("total_revenue", revenue_expr(raw.columns))
+
+
+TOTAL_REVENUE_SQL = f"SELECT {', '.join(TRIP_COLUMNS)}, {REVENUE} AS total_revenue FROM trips"

@@ -8,6 +8,7 @@ from ridelens.sources.trips import (
     read_table,
     read_trips,
     scan_months,
+    union_parts,
 )
 
 __all__ = [
@@ -20,5 +21,6 @@ __all__ = [
     "read_table",
     "read_trips",
     "scan_months",
+    "union_parts",
     "unreadable_files",
 ]

@@ -105,3 +105,17 @@ def harmonize_layout(current: DataFrame | None, legacy: DataFrame | None) -> Dat
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def union_parts(parts: list[DataFrame]) -> DataFrame:
+    """UNION ALL of table parts matched by column name; a column missing from a part reads as NULL.
+
+    Duplicates are kept.  Parts written by one job are better read as one
+    multi-file scan; this is for parts whose layouts differ.
+    """
+    if not parts:
+        raise ValueError("no parts to union")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out

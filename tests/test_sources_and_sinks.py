@@ -16,7 +16,7 @@ from ridelens.operators.report import build_report
 from ridelens.sinks.files import write_cleaned_partitioned, write_csv, write_summary_json
 from ridelens.sources.aggregates import read_hourly_csv, read_monthly_csv
 from ridelens.sources.catalog import column_catalog, file_catalog, unreadable_files
-from ridelens.sources.trips import harmonize_layout, scan_months
+from ridelens.sources.trips import harmonize_layout, scan_months, union_parts
 from tests.files import sample_rows, trips_frame, write_deliveries
 
 
@@ -170,3 +170,11 @@ def test_catalog_of_absent_or_empty_folder_is_empty(spark, scratch):
     assert file_catalog(spark, os.path.join(scratch, "absent")).count() == 0
     os.makedirs(os.path.join(scratch, "empty"))
     assert column_catalog(spark, os.path.join(scratch, "empty")).count() == 0
+
+
+def test_union_parts_aligns_by_name_and_keeps_duplicates(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id int, tag string")
+    b = spark.createDataFrame([("y", 2.5)], "tag string, score double")
+    out = union_parts([a, b])
+    assert out.columns == ["id", "tag", "score"]
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted([(1, "x", None), (1, "x", None), (None, "y", 2.5)], key=repr)
