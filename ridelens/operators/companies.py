@@ -1,8 +1,8 @@
 """Breakdowns by company licence and dispatching base, and service-level rates.
 
 One licence carries most trips, so every breakdown relies on partial
-aggregation before its shuffle; the base registry is joined (broadcast,
-size-checked) onto the per-key aggregate, never onto raw trips.
+aggregation before its shuffle; the base registry is joined (broadcast by
+the planner from its size) onto the per-key aggregate, never onto raw trips.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.exact import SumSpec, final_sum, partial_sums
 from ridelens.functions.trips import base_key
 from ridelens.operators.distributions import nearest_rank_percentiles
-from ridelens.operators.lookups import sized_broadcast
+from ridelens.operators.lookups import lookup
 from ridelens.schema import DISTANCE_SCALE, MONEY_SCALE
 
 
@@ -32,7 +32,7 @@ def company_monthly_metrics(clean: DataFrame, bases: DataFrame) -> DataFrame:
     agg = clean.groupBy("pickup_month", "hvfhs_license_num").agg(
         F.count(F.lit(1)).alias("trips"), *[a for s in specs for a in partial_sums(s)]
     )
-    brands = sized_broadcast(licence_brands(bases))
+    brands = lookup(licence_brands(bases))
     return (
         agg.join(brands, "hvfhs_license_num", "left")
         .select(
@@ -49,7 +49,7 @@ def company_monthly_metrics(clean: DataFrame, bases: DataFrame) -> DataFrame:
 
 
 def _registry(bases: DataFrame) -> DataFrame:
-    return sized_broadcast(bases.select(F.col("base_num").alias("base_key"), "base_name", "status"))
+    return lookup(bases.select(F.col("base_num").alias("base_key"), "base_name", "status"))
 
 
 def base_monthly_metrics(clean: DataFrame, bases: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def inactive_base_trips(clean: DataFrame, bases: DataFrame) -> DataFrame:
         .groupBy("pickup_month", "base_key")
         .agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
     )
-    inactive = sized_broadcast(
+    inactive = lookup(
         bases.filter(F.col("status") == "INACTIVE").select(F.col("base_num").alias("base_key"), "base_name")
     )
     return (
@@ -162,7 +162,7 @@ def unknown_base_trips(trips: DataFrame, bases: DataFrame) -> DataFrame:
         F.min("first_file_month").alias("first_file_month"),
         F.max("last_file_month").alias("last_file_month"),
     )
-    known = sized_broadcast(bases.select(F.col("base_num").alias("base_key")))
+    known = lookup(bases.select(F.col("base_num").alias("base_key")))
     return per_key.join(known, "base_key", "left_anti").orderBy("base_key")
 
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def sized_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``lookup`` marked for broadcast when its row count is within ``max_rows``.
-
-    The count is checked first, so a lookup that grows beyond the limit falls
-    back to a shuffle join chosen by the optimizer instead of overflowing
-    executor memory.
+def lookup(table: DataFrame) -> DataFrame:
+    """A reference table prepared for joining onto aggregated trips.
+
+    No broadcast hint is given and no action is run: Spark's planner
+    broadcasts the table when its estimated size is below
+    ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffle
+    join, and adaptive execution re-checks the choice with measured sizes.
+    The lookups here (zones, bases) are a few kilobytes, so they are
+    broadcast; a lookup that grew past the threshold would fall back to the
+    shuffle join instead of overflowing executor memory.
     """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    return table
 
 
 def zone_attributes(zones: DataFrame, prefix: str, attrs: dict[str, F.Column] | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def zone_attributes(zones: DataFrame, prefix: str, attrs: dict[str, F.Column] |
     }
     cols = [F.col("location_id").cast("int").alias(f"{prefix}location_id")]
     cols += [expr.alias(f"{prefix}{name}") for name, expr in attrs.items()]
-    return sized_broadcast(zones.select(cols))
+    return lookup(zones.select(cols))
 
 
 def join_zone(df: DataFrame, zones: DataFrame, id_col: str, prefix: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Trips are first aggregated by zone id (partial aggregation keeps a hot zone,
 such as a busy airport, from concentrating raw rows on one task); only that
-aggregate, at most months x zones rows, meets the zone lookup, which is
-broadcast after its size is checked.  Exact partial sums make the second
+aggregate, at most months x zones rows, meets the zone lookup, which the
+planner broadcasts from its size estimate.  Exact partial sums make the second
 aggregation by borough exact.
 """
 
