@@ -133,3 +133,18 @@ def test_monthly_upsert_reaches_earlier_months_and_is_idempotent(spark, scratch,
     incremental.upsert_monthly_metrics(spark, deliveries, state, table, ledger, reload=["2025-02"])
     after = {r.pickup_month: r.trips for r in incremental.read_monthly_table(spark, table).collect()}
     assert after == {"2025-01": 3, "2025-02": 1, "2025-03": 1}
+
+
+def test_stream_stopped_mid_run_resumes_from_its_checkpoint(spark, scratch, deliveries):
+    import time
+
+    source = os.path.join(deliveries, "trips_*.parquet", "*.parquet")
+    out, cp = os.path.join(scratch, "monthly"), os.path.join(scratch, "cp")
+    query = streams.running_monthly_metrics(spark, source, out, cp, available_now=False, interval="1 second")
+    deadline = time.time() + 120
+    while not query.recentProgress and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()  # stopped after at least one micro-batch, maybe before the last file
+    streams.running_monthly_metrics(spark, source, out, cp)  # restart and finish
+    clean = cleaning.clean_trips(trips_frame(spark, sample_rows()))
+    assert streams.read_running_monthly_metrics(spark, out).collect() == metrics.monthly_metrics(clean).collect()
