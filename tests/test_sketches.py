@@ -59,7 +59,7 @@ def test_distinct_estimates_within_five_percent(valid):
         assert abs(r.approx_pickup_zones - exact[r.pickup_month].zones) <= 0.05 * exact[r.pickup_month].zones
 
 
-def test_heavy_hitters_meet_the_contract(valid):
+def test_heavy_hitters_meet_their_bounds(valid):
     counts = Counter((r[0], r[1]) for r in valid.select("PULocationID", "DOLocationID").collect())
     n = sum(counts.values())
     got = {(r.PULocationID, r.DOLocationID): r.est_trips for r in sketches.heavy_hitter_od_pairs(valid).collect()}
