@@ -27,14 +27,15 @@ def pagerank(
 
     r(v) = (1-d)/N + d * (sum_a r(a) w(a,v)/out(a) + sum over sink nodes a of r(a)/N).
 
-    Each iteration is one join of the ranks with the normalised edges and an
-    aggregation by destination.  Sink mass and teleport are added as one
-    shift, ``(1 - sum of propagated rank) / N``, read from an ``observe`` on
-    the same job, so no per-node all-pairs step is needed.  Each iteration's
-    ranks are written to ``work_dir`` (a shared folder), which cuts the
-    lineage and lets a lost executor recompute only the last step.  The loop
-    stops when the L1 change bounds the remaining error below ``tol``:
-    error <= change * d / (1 - d).
+    Each iteration is one Spark job: a join of the ranks with the normalised
+    edges, an aggregation by destination, and a uniform shift for teleport
+    plus sink mass, ``((1-d) + d * sink_mass) / N``.  The sink mass of the
+    ranks being written, and their L1 change from the previous ranks, are
+    read from an ``observe`` on that same job, so the next shift is known
+    before the next job starts.  Each iteration's ranks are written to
+    ``work_dir`` (a shared folder), which cuts the lineage and lets a lost
+    executor recompute only the last step.  The loop stops when the change
+    bounds the remaining error below ``tol``: error <= change * d / (1 - d).
     """
     edge_path = os.path.join(work_dir, "edges")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -46,11 +47,12 @@ def pagerank(
     )
     node_path = os.path.join(work_dir, "nodes")
     nodes_obs = Observation("pagerank_nodes")
+    all_nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    sources = out_w.select(F.col("src").alias("node"), F.lit(False).alias("is_sink"))
     (
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .observe(nodes_obs, F.count(F.lit(1)).alias("n"))
+        all_nodes.join(sources, "node", "left")
+        .select("node", F.coalesce(F.col("is_sink"), F.lit(True)).alias("is_sink"))
+        .observe(nodes_obs, F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_sink")).alias("sinks"))
         .write.mode("overwrite")
         .parquet(node_path)
     )
@@ -60,41 +62,41 @@ def pagerank(
     norm_edges = spark.read.parquet(edge_path)
     nodes = spark.read.parquet(node_path)
 
-    def ranks_at(step: int, shift: float) -> DataFrame:
-        return spark.read.parquet(os.path.join(work_dir, f"rank_{step}")).select(
-            "node", (F.col("rr") + F.lit(shift)).alias("r")
-        )
+    def ranks_at(step: int) -> DataFrame:
+        return spark.read.parquet(os.path.join(work_dir, f"rank_{step}"))
 
-    nodes.select("node", F.lit(0.0).alias("rr")).write.mode("overwrite").parquet(os.path.join(work_dir, "rank_0"))
-    shift = 1.0 / n
+    nodes.select("node", F.lit(1.0 / n).alias("r")).write.mode("overwrite").parquet(os.path.join(work_dir, "rank_0"))
+    sink_mass = int(nodes_obs.get["sinks"]) / n
     step = 0
     while step < max_iter:
-        prev = ranks_at(step, shift)
+        prev = ranks_at(step)
+        shift = ((1.0 - damping) + damping * sink_mass) / n
         contrib = (
             norm_edges.join(prev, norm_edges["src"] == prev["node"])
             .groupBy("dst")
             .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         )
         obs = Observation(f"pagerank_step_{step + 1}")
+        new = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
+            "node", "is_sink", (F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(shift)).alias("r")
+        )
         (
-            nodes.join(contrib, nodes["node"] == contrib["dst"], "left")
-            .select("node", (F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rr"))
-            .observe(obs, F.sum("rr").alias("s"))
+            new.join(prev.withColumnRenamed("r", "r_prev"), "node")
+            .observe(
+                obs,
+                F.sum(F.when(F.col("is_sink"), F.col("r")).otherwise(F.lit(0.0))).alias("sink_mass"),
+                F.sum(F.abs(F.col("r") - F.col("r_prev"))).alias("change"),
+            )
+            .select("node", "r")
             .write.mode("overwrite")
             .parquet(os.path.join(work_dir, f"rank_{step + 1}"))
         )
-        new_shift = (1.0 - float(obs.get["s"] or 0.0)) / n
         step += 1
-        change = (
-            ranks_at(step, new_shift)
-            .join(prev.withColumnRenamed("r", "r_prev"), "node")
-            .agg(F.sum(F.abs(F.col("r") - F.col("r_prev"))))
-            .first()[0]
-        )
-        shift = new_shift
-        if change is not None and change * damping / (1.0 - damping) < tol:
+        sink_mass = float(obs.get["sink_mass"] or 0.0)
+        change = obs.get["change"]
+        if change is not None and float(change) * damping / (1.0 - damping) < tol:
             break
-    return ranks_at(step, shift).select(F.col("node"), F.col("r").alias("rank"))
+    return ranks_at(step).select(F.col("node"), F.col("r").alias("rank"))
 
 
 def zone_flow_pagerank(spark: SparkSession, clean: DataFrame, work_dir: str, damping: float = 0.85) -> DataFrame:
