@@ -48,9 +48,8 @@ def small_tables(data_root: str) -> str:
 @pytest.fixture(scope="session")
 def odd_tables(data_root: str) -> str:
     """Tables with NULLs, repeated rows and repeated keys, beside the scale folders."""
-    return os.path.join(os.path.dirname(os.path.normpath(data_root)), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
+    inside = os.path.join(data_root, "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.path.dirname(os.path.normpath(data_root)), "odd")
 
 
 def duck_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
