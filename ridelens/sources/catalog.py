@@ -69,11 +69,14 @@ def _arrow_type_name(t) -> str:
 
 
 def _open(uri: str):
+    """A pyarrow file system and path for a Spark file URI (Hadoop ``s3a``/``s3n`` become ``s3``)."""
     import pyarrow.fs as pafs
 
     parsed = urlparse(uri)
     if parsed.scheme in ("", "file"):
         return pafs.LocalFileSystem(), unquote(parsed.path)
+    if parsed.scheme in ("s3a", "s3n"):
+        uri = "s3" + uri[len(parsed.scheme) :]
     return pafs.FileSystem.from_uri(uri)
 
 
