@@ -241,3 +241,25 @@ def active_bases_per_day(clean: DataFrame) -> DataFrame:
         )
         .orderBy("pickup_date")
     )
+
+
+def driver_pay_per_hour(clean: DataFrame) -> DataFrame:
+    """Driver pay per hour of trip time, per pickup month and licence.
+
+    ``driver_hours`` sums the recorded durations of trips with a positive
+    ``trip_time``; ``pay_per_hour`` divides the pay of those trips by them.
+    """
+    timed = clean.filter(F.col("trip_time") > 0)
+    agg = timed.groupBy("pickup_month", "hvfhs_license_num").agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        *partial_sums(SumSpec("pay", F.col("driver_pay"), MONEY_SCALE)),
+        F.sum("trip_time").alias("seconds"),
+    )
+    return agg.select(
+        "pickup_month",
+        "hvfhs_license_num",
+        "trips",
+        final_sum("pay", MONEY_SCALE).alias("total_driver_pay"),
+        (F.col("seconds") / F.lit(3600.0)).alias("driver_hours"),
+        F.try_divide(final_sum("pay", MONEY_SCALE), F.col("seconds") / F.lit(3600.0)).alias("pay_per_hour"),
+    ).orderBy(F.col("pickup_month").asc_nulls_first(), "hvfhs_license_num")

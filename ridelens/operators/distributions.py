@@ -16,6 +16,7 @@ def nearest_rank_percentiles(
     percentiles: dict[str, float],
     mean_name: str | None = None,
     max_name: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per group of ``keys``.
 
@@ -24,9 +25,12 @@ def nearest_rank_percentiles(
     value) counts, so a group's sort covers its distinct values, not its rows;
     a cumulative count over that sorted list then locates each rank.  Also
     returns ``trips`` (the group size) and, when named, the mean and the
-    maximum of the values (NaN, if present, is the maximum).
+    maximum of the values (NaN, if present, is the maximum).  With
+    ``weight``, each input row stands for that many values (rows already
+    counted upstream).
     """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    multiplicity = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.groupBy(*keys, value).agg(multiplicity.alias("_n"))
     group = Window.partitionBy(*keys)
     upto = group.orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.exact import SumSpec, exact_avg, exact_sum, final_avg, final_sum, merge_partials, partial_sums
 from ridelens.operators.calendar import days_in_span
+from ridelens.operators.distributions import nearest_rank_percentiles
 from ridelens.operators.lookups import join_zone, zone_attributes
 from ridelens.schema import DISTANCE_SCALE, MONEY_SCALE
 
@@ -264,3 +265,40 @@ def zone_reference_check(trips: DataFrame, zones: DataFrame) -> DataFrame:
         )
         .orderBy("file_month")
     )
+
+
+def zone_pair_travel_time(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile trip duration per borough pair and hour of day.
+
+    Durations are first counted per (pickup zone, dropoff zone, hour,
+    duration), a table bounded by zones, hours and distinct whole seconds;
+    the zone lookup joins onto those counts, and the percentiles rank the
+    distinct durations of each borough pair and hour.
+    """
+    counts = (
+        clean.filter(F.col("pickup_datetime").isNotNull())
+        .groupBy("PULocationID", "DOLocationID", "pickup_hour", "trip_time")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    joined = join_zone(join_zone(counts, zones, "PULocationID", "pu_"), zones, "DOLocationID", "do_")
+    weighted = joined.groupBy(
+        F.col("pu_borough").alias("pickup_borough"), F.col("do_borough").alias("dropoff_borough"), "pickup_hour", "trip_time"
+    ).agg(F.sum("n").alias("n"))
+    return (
+        nearest_rank_percentiles(
+            weighted,
+            ["pickup_borough", "dropoff_borough", "pickup_hour"],
+            "trip_time",
+            {"median_trip_time": 0.5, "p90_trip_time": 0.9},
+            weight="n",
+        )
+        .select(
+            "pickup_borough",
+            "dropoff_borough",
+            F.col("pickup_hour").cast("int"),
+            "trips",
+            F.col("median_trip_time").cast("bigint"),
+            F.col("p90_trip_time").cast("bigint"),
+        )
+        .orderBy(F.col("pickup_borough").asc_nulls_first(), F.col("dropoff_borough").asc_nulls_first(), "pickup_hour")
+    )

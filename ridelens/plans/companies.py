@@ -168,3 +168,16 @@ ACTIVE_BASES_PER_DAY_SQL = (
     "COUNT(DISTINCT hvfhs_license_num) AS active_licences FROM clean WHERE pickup_datetime IS NOT NULL "
     "GROUP BY ALL ORDER BY 1"
 )
+
+
+def driver_pay_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver pay per hour of recorded trip time, per pickup month and licence."""
+    return companies.driver_pay_per_hour(clean(spark, tables_dir))
+
+
+DRIVER_PAY_PER_HOUR_SQL = (
+    f"WITH {CLEAN_CTE}, s AS (SELECT pickup_month, hvfhs_license_num, COUNT(*) AS trips, "
+    f"{money_sum('driver_pay')} AS total_driver_pay, SUM(trip_time) / 3600.0 AS driver_hours FROM clean "
+    "WHERE trip_time > 0 GROUP BY ALL) SELECT pickup_month, hvfhs_license_num, trips, total_driver_pay, driver_hours, "
+    "CASE WHEN driver_hours <> 0 THEN total_driver_pay / driver_hours END AS pay_per_hour FROM s ORDER BY 1 NULLS FIRST, 2"
+)

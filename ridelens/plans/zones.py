@@ -151,3 +151,25 @@ ZONE_REFERENCE_CHECK_SQL = (
     "FROM trips t LEFT JOIN zones zp ON zp.location_id = t.PULocationID "
     "LEFT JOIN zones zd ON zd.location_id = t.DOLocationID GROUP BY ALL ORDER BY 1"
 )
+
+
+def zone_pair_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile trip duration per borough pair and hour of day."""
+    return zone_ops.zone_pair_travel_time(clean(spark, tables_dir), zones(spark, tables_dir))
+
+
+def _travel_time_sql() -> str:
+    from ridelens.plans.companies import nearest_rank_sql
+
+    keys = "pickup_borough, dropoff_borough, pickup_hour"
+    ranked, picks = nearest_rank_sql("t", keys, "trip_time", {"median_trip_time": 0.5, "p90_trip_time": 0.9})
+    return (
+        f"WITH {CLEAN_CTE}, t AS (SELECT zp.borough AS pickup_borough, zd.borough AS dropoff_borough, c.pickup_hour, "
+        "c.trip_time FROM clean c LEFT JOIN zones zp ON zp.location_id = c.PULocationID "
+        "LEFT JOIN zones zd ON zd.location_id = c.DOLocationID WHERE c.pickup_datetime IS NOT NULL), "
+        f"r AS ({ranked}) SELECT {keys}, COUNT(*) AS trips, {picks} FROM r GROUP BY ALL "
+        "ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3"
+    )
+
+
+ZONE_PAIR_TRAVEL_TIME_SQL = _travel_time_sql()
