@@ -7,7 +7,7 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ridelens.operators import calendar, zones
+from ridelens.operators import calendar, companies, zones
 from ridelens.operators.cleaning import clean_trips
 from ridelens.operators.distributions import nearest_rank_percentiles
 from tests.files import trip, trips_frame
@@ -115,3 +115,10 @@ def test_weekday_heatmap_counts_dates_of_the_weekday(spark):
     got = {(r.day_of_week, r.pickup_hour): (r.trips, r.days, r.avg_trips_per_day)
            for r in calendar.weekday_hour_heatmap(_clean(spark, rows)).collect()}
     assert got == {(1, 8): (1, 2, 0.5), (1, 9): (2, 2, 1.0)}
+
+
+def test_pay_per_hour_counts_only_timed_trips(spark):
+    rows = [trip("2025-01-10 10:00:00", 1.0, 5.0, "2025-01", driver_pay=30.0, trip_time=1800),
+            trip("2025-01-10 11:00:00", 1.0, 5.0, "2025-01", driver_pay=12.5, trip_time=0)]  # made-up rows
+    row = companies.driver_pay_per_hour(_clean(spark, rows)).first()
+    assert (row.trips, row.total_driver_pay, row.driver_hours, row.pay_per_hour) == (1, 30.0, 0.5, 60.0)
