@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ridelens.operators import cleaning, metrics
@@ -145,3 +147,26 @@ def test_hour_is_from_wall_clock(spark):
                                "pickup_datetime timestamp_ntz, trip_miles double, base_passenger_fare double")
     row = cleaning.clean_trips(df).select(F.col("pickup_hour")).first()
     assert row[0] == 23
+
+
+def test_exact_sum_falls_back_to_doubles_for_nan_and_huge_values(spark):
+    from ridelens.functions.exact import exact_avg, exact_sum
+
+    df = spark.createDataFrame(
+        [("nan", 1.0), ("nan", float("nan")), ("huge", 2e15), ("huge", 1.0), ("null", None), ("plain", 0.1), ("plain", 0.2)],
+        "k string, v double",
+    )
+    got = {r.k: (r.s, r.a) for r in df.groupBy("k").agg(exact_sum(F.col("v"), 2).alias("s"), exact_avg(F.col("v"), 2).alias("a")).collect()}
+    assert math.isnan(got["nan"][0]) and math.isnan(got["nan"][1])
+    assert got["huge"] == (2e15 + 1.0, (2e15 + 1.0) / 2)
+    assert got["null"] == (None, None)
+    assert got["plain"] == (0.3, 0.15)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(-10**9, 10**9), min_size=1, max_size=80), st.integers(1, 9))
+def test_cent_sums_are_exact_for_any_partitioning(spark, cents, parts):
+    from ridelens.functions.exact import exact_sum
+
+    df = spark.createDataFrame([(c / 100.0,) for c in cents], "v double").repartition(parts)
+    assert df.agg(exact_sum(F.col("v"), 2)).first()[0] == sum(cents) / 100
