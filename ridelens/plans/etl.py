@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,7 +72,8 @@ def run_pipeline(
     The raw files are scanned once: raw and valid row counts are observed
     while the cleaned trips are written.  The aggregates are then derived from
     one exact partial aggregate per (month, hour) of the stored cleaned data,
-    a calendar-bounded table, instead of rescanning the raw input per output.
+    a calendar-bounded table, instead of rescanning the raw input per output;
+    the four aggregate outputs are written concurrently from that cached table.
 
     Returns one row: ``raw_rows`` and ``clean_rows``.  Errors propagate.
     """
@@ -90,16 +92,24 @@ def run_pipeline(
     cleaned = read_cleaned(spark, layout.cleaned)
     partials = metrics.partial_trip_aggregate(cleaned, ["pickup_month", "pickup_hour"]).cache()
     try:
+        partials.count()
         monthly = metrics.monthly_from_partials(partials)
-        write_parquet(monthly, layout.monthly_parquet, compression)
-        write_csv(monthly, layout.monthly_csv, compression, single_file=True)
         hourly = (
             partials.groupBy("pickup_month", "pickup_hour")
             .agg(F.sum("trips").cast("bigint").alias("trips"))
             .orderBy(F.col("pickup_month").asc_nulls_first(), F.col("pickup_hour").asc_nulls_first())
         )
-        write_csv(hourly, layout.hourly_csv, compression, single_file=True)
-        write_summary_json(metrics.summary_from_partials(partials), layout.summary_json)
+        writes = [
+            lambda: write_parquet(monthly, layout.monthly_parquet, compression),
+            lambda: write_csv(monthly, layout.monthly_csv, compression, single_file=True),
+            lambda: write_csv(hourly, layout.hourly_csv, compression, single_file=True),
+            lambda: write_summary_json(metrics.summary_from_partials(partials), layout.summary_json),
+        ]
+        # The four outputs are independent small jobs over the cached aggregate;
+        # submitting them together overlaps their scheduling and commit time.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
     finally:
         partials.unpersist()
 
