@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelens.functions.exact import SumSpec, final_sum, partial_sums
 from ridelens.operators.cleaning import clean_trips, quarantine_trips, with_trip_columns
@@ -168,21 +169,28 @@ def dedup_stream(
 ):
     """Drop exact repeated rows (every column, NULL equal to NULL) from the delivery stream.
 
-    State is kept only within the 62-day watermark; output goes through the
-    file sink, so a restart does not emit a row twice.
+    The dedup is a streaming aggregation keyed by the whole row and its event
+    time, with a 62-day watermark: state holds each distinct row only until
+    the watermark passes it, and copies of a row are combined inside each
+    task before the state shuffle, so even a row repeated millions of times
+    costs one state entry and one shuffled record per task.  Each micro-batch
+    writes the rows it first saw or saw again to a batch log (keyed by batch
+    id, so a replay after a restart overwrites itself); read the result with
+    :func:`read_dedup_stream`.
     """
     stream = trip_file_stream(spark, source, files_per_trigger)
     distinct = (
         stream.filter(in_span(*SPAN))
         .withColumn("event_time", wall_clock_instant(F.col("pickup_datetime")))
         .withWatermark("event_time", WATERMARK_DELAY)
-        .dropDuplicatesWithinWatermark(TRIP_COLUMNS)
+        .groupBy("event_time", *TRIP_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
         .select(*TRIP_COLUMNS)
     )
     query = _trigger(
-        distinct.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", out_dir),
+        distinct.writeStream.outputMode("update")
+        .foreachBatch(batch_log_sink(out_dir))
+        .option("checkpointLocation", checkpoint_dir),
         available_now,
         interval,
     ).start()
@@ -191,6 +199,12 @@ def dedup_stream(
     return query
 
 
+def read_dedup_stream(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Distinct rows written by :func:`dedup_stream` (a row seen in several batches counts once)."""
+    log = spark.read.schema(T.StructType(TRIP_SCHEMA.fields + [T.StructField("batch", T.LongType())])).parquet(out_dir)
+    return log.select(*TRIP_COLUMNS).distinct()
+
+
 def read_parquet_sink(spark: SparkSession, out_dir: str) -> DataFrame:
     """Committed rows of a file sink with the trip schema."""
     return spark.read.schema(TRIP_SCHEMA).parquet(out_dir)

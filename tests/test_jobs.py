@@ -87,7 +87,7 @@ def test_stream_windows_dedup_and_running_metrics(spark, scratch, deliveries):
 
     out, cp = os.path.join(scratch, "dedup"), os.path.join(scratch, "cp_dedup")
     streams.dedup_stream(spark, source, out, cp)
-    assert streams.read_parquet_sink(spark, out).count() == 7  # NULL pickup left out, one repeat dropped
+    assert streams.read_dedup_stream(spark, out).count() == 7  # NULL pickup left out, one repeat dropped
 
     out, cp = os.path.join(scratch, "monthly"), os.path.join(scratch, "cp_monthly")
     streams.running_monthly_metrics(spark, source, out, cp)
