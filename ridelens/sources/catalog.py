@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INSPECTION_DDL = (
-    "file_name string, n_columns int, n_rows bigint, error string, "
+    "file_name string, path string, n_columns int, n_rows bigint, error string, "
     "columns array<struct<column_name:string,data_type:string>>"
 )
 
@@ -85,8 +85,7 @@ def _inspect_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         rows = []
-        for uri in batch["path"]:
-            name = posixpath.basename(urlparse(uri).path)
+        for entry, uri in zip(batch["entry"], batch["path"]):
             try:
                 fs, path = _open(uri)
                 with fs.open_input_file(path) as handle:
@@ -95,11 +94,11 @@ def _inspect_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     columns = [
                         {"column_name": f.name, "data_type": _arrow_type_name(f.type)} for f in schema
                     ]
-                    rows.append((name, len(schema), int(meta.metadata.num_rows), None, columns))
+                    rows.append((entry, uri, len(schema), int(meta.metadata.num_rows), None, columns))
             except Exception as err:  # any unreadable file becomes a reported row
                 message = f"{type(err).__name__}: {err}".strip() or type(err).__name__
-                rows.append((name, None, None, message, None))
-        yield pd.DataFrame(rows, columns=["file_name", "n_columns", "n_rows", "error", "columns"]).astype(
+                rows.append((entry, uri, None, None, message, None))
+        yield pd.DataFrame(rows, columns=["file_name", "path", "n_columns", "n_rows", "error", "columns"]).astype(
             {"n_columns": "Int32", "n_rows": "Int64"}
         )
 
@@ -109,12 +108,14 @@ def _local_path(uri: str) -> str:
     return posixpath.normpath(unquote(parsed.path)) if parsed.scheme else os.path.abspath(uri)
 
 
-def list_parquet_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
-    """URIs of the files directly in ``folder`` whose names end in ``suffix``, sorted.
+def list_parquet_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[tuple[str, str]]:
+    """``(entry, uri)`` for every Parquet file of the entries directly in ``folder`` named ``*suffix``.
 
-    The listing is Spark's (so any Hadoop file system works) and keeps
-    zero-byte files; entries inside subfolders are left out.  An absent or
-    empty folder gives an empty list.
+    An entry is a file, or a folder written as one dataset (its part files
+    are listed under the entry's name).  The listing is Spark's (so any
+    Hadoop file system works), keeps zero-byte files and skips hidden and
+    marker files; other subfolders are left out.  An absent or empty folder
+    gives an empty list.
     """
     try:
         files = (
@@ -127,20 +128,37 @@ def list_parquet_files(spark: SparkSession, folder: str, suffix: str = ".parquet
     except AnalysisException:
         return []
     parent = _local_path(folder)
-    return sorted(f for f in files if posixpath.dirname(_local_path(f)) == parent)
+    found = []
+    for uri in files:
+        relative = posixpath.relpath(_local_path(uri), parent)
+        entry = relative.split("/", 1)[0]
+        if not relative.startswith("..") and entry.endswith(suffix):
+            found.append((entry, uri))
+    return sorted(found)
 
 
 def inspect_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per Parquet file: name, column and row counts, error, and its columns."""
+    """One row per Parquet entry: name, column and row counts, error, and its columns.
+
+    Footers are read on the executors, one task per group of files; a
+    dataset folder's parts are then combined by entry (rows summed, the
+    first readable part's columns, an error if any part is unreadable).
+    """
     files = list_parquet_files(spark, folder)
-    paths = spark.createDataFrame([(f,) for f in files], "path string")
+    paths = spark.createDataFrame(files, "entry string, path string")
     if files:
         paths = paths.repartition(min(len(files), spark.sparkContext.defaultParallelism))
-    return paths.mapInPandas(_inspect_files, INSPECTION_DDL)
+    per_file = paths.mapInPandas(_inspect_files, INSPECTION_DDL)
+    return per_file.groupBy("file_name").agg(
+        F.when(F.count("error") == 0, F.max("n_columns")).alias("n_columns"),
+        F.when(F.count("error") == 0, F.sum("n_rows")).cast("bigint").alias("n_rows"),
+        F.min("error").alias("error"),
+        F.min_by("columns", F.when(F.col("error").isNull(), F.col("path"))).alias("columns"),
+    )
 
 
 def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Row and column count of every ``*.parquet`` file directly in ``folder``.
+    """Row and column count of every ``*.parquet`` entry directly in ``folder`` (a file or a dataset folder).
 
     Unreadable files (corrupt, truncated, zero-byte) get NULL counts and an
     error message; an absent or empty folder gives no rows.  Ordered by name.

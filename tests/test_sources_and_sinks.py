@@ -178,3 +178,19 @@ def test_union_parts_aligns_by_name_and_keeps_duplicates(spark):
     out = union_parts([a, b])
     assert out.columns == ["id", "tag", "score"]
     assert sorted(map(tuple, out.collect()), key=repr) == sorted([(1, "x", None), (1, "x", None), (None, "y", 2.5)], key=repr)
+
+
+def test_catalog_treats_a_dataset_folder_as_one_entry(spark, scratch):
+    root = os.path.join(scratch, "raw")
+    good, bad = os.path.join(root, "parts.parquet"), os.path.join(root, "broken.parquet")
+    os.makedirs(good)
+    os.makedirs(bad)
+    pq.write_table(pa.table({"a": [1, 2]}), os.path.join(good, "part-0.parquet"))
+    pq.write_table(pa.table({"a": [3]}), os.path.join(good, "part-1.parquet"))
+    pq.write_table(pa.table({"a": [4]}), os.path.join(bad, "part-0.parquet"))
+    with open(os.path.join(bad, "part-1.parquet"), "wb") as handle:
+        handle.write(b"made-up bytes, not Parquet")
+    rows = {r.file_name: r for r in file_catalog(spark, root).collect()}
+    assert (rows["parts.parquet"].n_rows, rows["parts.parquet"].n_columns, rows["parts.parquet"].error) == (3, 1, None)
+    assert rows["broken.parquet"].n_rows is None and rows["broken.parquet"].error
+    assert [tuple(r) for r in column_catalog(spark, root).collect()] == [("parts.parquet", 1, "a", "bigint")]
