@@ -76,8 +76,8 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str], value_sch
 def latest_snapshot(spark: SparkSession, out_dir: str, schema_ddl: str) -> DataFrame:
     """The table of the last batch of a batch log (complete-mode result)."""
     log = spark.read.schema(f"{schema_ddl}, batch bigint").parquet(out_dir)
-    last = log.agg(F.max("batch")).first()[0]
-    return log.filter(F.col("batch") == F.lit(last)).drop("batch")
+    last = log.agg(F.max("batch").alias("batch"))
+    return log.join(last, "batch", "left_semi").drop("batch")
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
