@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +21,20 @@ def text_size(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def in_blocks(total: int, block_bytes: int) -> Column:
+def in_blocks(total: int, block_bytes: int, doc_id: str = "doc_id") -> Column:
     """The ``block`` of a document, when ``total`` bytes are dealt into blocks of about ``block_bytes``."""
-    return F.pmod(F.xxhash64("doc_id"), F.lit(1 + total // block_bytes)).alias("block")
+    return F.pmod(F.xxhash64(doc_id), F.lit(1 + total // block_bytes)).alias("block")
+
+
+def arrays_of(table: pa.Table, name: str, dtype: type) -> list[np.ndarray]:
+    """The arrays packed into a binary column by :func:`table_of`, one for each row."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [np.frombuffer(unpack(x), dtype) for x in table[name].to_pylist()]
 
 
 def column_of(table: pa.Table, name: str, dtype: type) -> np.ndarray:
     """All numbers of a packed column, one row after another."""
-    return np.frombuffer(b"".join(table[name].to_pylist()), dtype)
+    return np.concatenate([np.zeros(0, dtype), *arrays_of(table, name, dtype)])
 
 
 def share_of(numbers: np.ndarray, parts: int) -> np.ndarray:
@@ -47,7 +54,9 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def table_of(rows: list[tuple], ddl: str) -> pa.Table:
-    """Rows as an Arrow table; columns as for :func:`arrow_schema`."""
+    """Rows as an Arrow table; columns as for :func:`arrow_schema`, with arrays packed into the binary ones."""
     schema = arrow_schema(ddl)
     columns = zip(*rows) if rows else [()] * len(schema)
-    return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+    pack = zstandard.ZstdCompressor(level=1).compress
+    packed = ([pack(np.ascontiguousarray(x)) for x in c] if f.type == pa.binary() else c for c, f in zip(columns, schema))
+    return pa.table([pa.array(c, f.type) for c, f in zip(packed, schema)], schema=schema)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ridelens.llm.anchors import Rolling, as_words, mixed, text_bytes
-from ridelens.llm.blocks import column_of, in_blocks, runs_of, share_of, table_of, text_size
+from ridelens.llm.blocks import arrays_of, column_of, in_blocks, runs_of, share_of, table_of, text_size
 from ridelens.llm.mixing import word_count
 
 COUNTS = "part long, block long, size int, grams binary, counts binary"
@@ -72,7 +72,7 @@ def _count(n: int, parts: int):
         distinct, counts = ordered[start], (end - start).astype(np.int32)
         part = share_of(distinct, parts)
         own = docs["block"][0].as_py()
-        rows = [(int(part[a]), own, n, distinct[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(*runs_of(part))]
+        rows = [(int(part[a]), own, n, distinct[a:b], counts[a:b]) for a, b in zip(*runs_of(part))]
         return table_of(rows, COUNTS)
 
     return count
@@ -80,7 +80,7 @@ def _count(n: int, parts: int):
 
 def _total(table: pa.Table) -> pa.Table:
     """One range of the count table: sums over all blocks, sent back to the blocks where they are above 1."""
-    each = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
+    each = arrays_of(table, "grams", np.uint64)
     grams, counts = np.concatenate(each), column_of(table, "counts", np.int32)
     order = np.argsort(grams)
     start, _ = runs_of(grams[order])
@@ -90,7 +90,7 @@ def _total(table: pa.Table) -> pa.Table:
     for part, block, size, own in zip(*(table[c].to_pylist() for c in ("part", "block", "size")), each):
         at = np.searchsorted(distinct, own)
         hit = at[distinct[np.minimum(at, len(distinct) - 1)] == own] if len(distinct) else at[:0]
-        rows.append((part, block, size, distinct[hit].tobytes(), sums[hit].tobytes()))
+        rows.append((part, block, size, distinct[hit], sums[hit]))
     return table_of(rows, COUNTS)
 
 

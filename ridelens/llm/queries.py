@@ -11,6 +11,7 @@ from ridelens.llm.language import fit_language_model, predict_language
 from ridelens.llm.mixing import repetition_plan
 from ridelens.llm.nearest import top_k
 from ridelens.llm.repeats import byte_rule, cut_repeats, word_rule
+from ridelens.llm.similarity import similar_groups
 from ridelens.llm.url_rules import host_path_rules, judge_urls
 from ridelens.sources.trips import read_table
 
@@ -99,3 +100,8 @@ def fluency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stupid-backoff score of every document under trigram counts of the whole corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return score_fluency(docs, order=3).drop("text")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 85 percent of common four-word shingles."""
+    return similar_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"), words=4, percent=85)

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ridelens.llm.anchors import Rolling, Symbols, as_bytes, as_words, pieces, ragged, text_bytes
-from ridelens.llm.blocks import arrow_schema, column_of, in_blocks, runs_of, share_of, table_of, text_size
+from ridelens.llm.blocks import arrays_of, column_of, in_blocks, runs_of, share_of, table_of, text_size
 from ridelens.llm.window_index import RunLengthIndex, WaveletIndex
 
 ADDED = "kept binary, n_symbols long, n_removed long, removed array<struct<start:bigint,end:bigint>>"
@@ -94,20 +94,20 @@ def _report(rule: Rule, parts: int):
         part = share_of(sent, parts)
         lo, hi = runs_of(part)
         own = table["block"][0].as_py()
-        return table_of([(int(part[a]), own, sent[a:b].tobytes()) for a, b in zip(lo, hi)], ASK)
+        return table_of([(int(part[a]), own, sent[a:b]) for a, b in zip(lo, hi)], ASK)
 
     return report
 
 
 def _shared(table: pa.Table) -> pa.Table:
     """Step 2: of the anchors in one range, those that occur twice, for every block that has them."""
-    each = [np.frombuffer(x, np.uint64) for x in table["anchors"].to_pylist()]
+    each = arrays_of(table, "anchors", np.uint64)
     sent = np.sort(np.concatenate(each))
     name = sent | np.uint64(1)
     start, end = runs_of(name)
     common = name[start[(end - start > 1) | (sent[end - 1] == name[start])]]
-    back = [np.intersect1d(x | np.uint64(1), common, assume_unique=True).tobytes() for x in each]
-    return pa.table({"part": table["part"], "block": table["block"], "anchors": pa.array(back, pa.binary())})
+    back = [np.intersect1d(x | np.uint64(1), common, assume_unique=True) for x in each]
+    return table_of(list(zip(table["part"].to_pylist(), table["block"].to_pylist(), back)), ASK)
 
 
 def _send(rule: Rule, parts: int):
@@ -120,7 +120,7 @@ def _send(rule: Rule, parts: int):
         block = Block(docs, rule)
         anchor = block.anchor | np.uint64(1)
         at = np.flatnonzero(names[np.minimum(np.searchsorted(names, anchor), len(names) - 1)] == anchor)
-        at = at[np.unique(block.key[at], return_index=True)[1]]
+        at = at[np.sort(np.unique(block.key[at], return_index=True)[1])]
         part = share_of(anchor[at], parts)
         order = np.argsort(part, kind="stable")
         at, part = at[order], part[order]
@@ -130,8 +130,8 @@ def _send(rule: Rule, parts: int):
         for a, b in zip(*runs_of(part)):
             text = block.symbols.raw[ragged(lo[a:b], hi[a:b] - lo[a:b])]
             sizes = np.stack([hi[a:b] - lo[a:b], block.windows[at[a:b]]]).astype(np.int32)
-            rows.append((int(part[a]), docs["block"][0].as_py(), block.key[at[a:b]].tobytes(), ids[a:b].tobytes(),
-                         starts[a:b].astype(np.int64).tobytes(), sizes.tobytes(), text.tobytes()))
+            rows.append((int(part[a]), docs["block"][0].as_py(), block.key[at[a:b]], ids[a:b],
+                         starts[a:b].astype(np.int64), sizes, text))
         return table_of(rows, SEND)
 
     return send
@@ -143,9 +143,9 @@ def _first_places(rule: Rule):
     def find(table: pa.Table) -> pa.Table:
         key, doc = column_of(table, "keys", np.uint64), column_of(table, "docs", np.int64)
         start = column_of(table, "starts", np.int64)
-        sizes = [np.frombuffer(x, np.int32).reshape(2, -1) for x in table["sizes"].to_pylist()]
+        sizes = [x.reshape(2, -1) for x in arrays_of(table, "sizes", np.int32)]
         n_bytes, windows = np.concatenate(sizes, axis=1).astype(np.int64)
-        raw = np.frombuffer(b"".join(table["texts"].to_pylist()), np.uint8)
+        raw = column_of(table, "texts", np.uint8)
         order = np.lexsort((start, doc))
         first = np.unique(key[order], return_index=True)[1]
         chosen = order[np.sort(first)]
@@ -164,8 +164,7 @@ def _first_places(rule: Rule):
             asked = key[done : done + size.shape[1]]
             hit = by_key[np.searchsorted(key[chosen], asked, sorter=by_key)]
             flag = flags[ragged(begins[hit], windows[chosen][hit])]
-            rows.append((block, asked.tobytes(), doc[chosen][hit].tobytes(), start[chosen][hit].tobytes(),
-                         windows[chosen][hit].tobytes(), flag.tobytes()))
+            rows.append((block, asked, doc[chosen][hit], start[chosen][hit], windows[chosen][hit], flag))
             done += size.shape[1]
         return table_of(rows, ANSWER)
 
