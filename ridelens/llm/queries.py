@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.decontamination import contamination
+from ridelens.llm.extraction import fit_page_labeller, main_text
 from ridelens.llm.fluency import score_fluency
 from ridelens.llm.language import fit_language_model, predict_language
 from ridelens.llm.mixing import repetition_plan
@@ -105,3 +106,10 @@ def fluency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by at least 85 percent of common four-word shingles."""
     return similar_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"), words=4, percent=85)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, without menus, notices, adverts, comments and the like."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    text = main_text(F.col("html"), fit_page_labeller(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
