@@ -7,12 +7,16 @@ all its numbers packed into binary columns.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.llm.anchors import text_bytes
+
 KINDS = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary()}
 
 
@@ -26,6 +30,15 @@ def in_blocks(total: int, block_bytes: int, doc_id: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(1 + total // block_bytes)).alias("block")
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = 1 << 22) -> Iterator[pa.Table]:
+    """Arrow batches cut into tables of about ``slice_bytes`` of text, never within a document."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        size = np.diff(text_bytes(table["text"])[1].cumsum() // slice_bytes, prepend=0)
+        edges = [0, *np.flatnonzero(size)[1 if len(size) and size[0] else 0 :].tolist(), len(table)]
+        yield from (table.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
 def arrays_of(table: pa.Table, name: str, dtype: type) -> list[np.ndarray]:
     """The arrays packed into a binary column by :func:`table_of`, one for each row."""
     unpack = zstandard.ZstdDecompressor().decompress

@@ -18,7 +18,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     known = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
-    known = known.where("node != component").distinct()
+    known = stored(known.where("node != component").distinct(), "links")
     before = None
     while True:
         both = known.union(known.select("component", "node"))

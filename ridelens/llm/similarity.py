@@ -5,6 +5,7 @@ The Jaccard similarity of two sets is the size of their intersection over that o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,16 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.anchors import Rolling, as_words, mixed, ragged, text_bytes
-from ridelens.llm.blocks import arrays_of, column_of, in_blocks, runs_of, share_of, table_of, text_size
+from ridelens.llm.blocks import arrays_of, column_of, in_blocks, runs_of, share_of, table_of, text_size, text_slices
 from ridelens.llm.components import components
 from ridelens.llm.storage import stored
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 NO_ID = np.iinfo(np.int64).min
-GROUPS = 32
+GROUPS = 128
 LEAF = 16
-PROFILE = "block long, docs binary, sizes binary, keys binary, grams binary, counts binary"
+PROFILE = "docs binary, sizes binary, keys binary, grams binary, counts binary"
 POINTS = "part long, docs binary, sizes binary, keys binary, points binary, grams binary, holders binary"
 SETS = "group long, left long, right long, chunk long, doc long, grams binary"
 
@@ -81,8 +82,8 @@ class Sets:
 
 def points_of(grams: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     """For each of ``n`` sets, how many of its elements fall into each of the hash groups."""
-    cell = owner * GROUPS + (grams >> np.uint64(59)).astype(np.int64)
-    return np.bincount(cell, minlength=n * GROUPS).reshape(n, GROUPS).astype(np.int32)
+    cell = owner * GROUPS + (grams >> np.uint64(57)).astype(np.int64)
+    return np.bincount(cell, minlength=n * GROUPS).reshape(n, GROUPS).astype(np.uint32)
 
 
 class CountTree:
@@ -132,15 +133,16 @@ def _spanning(points: np.ndarray, sizes: np.ndarray, rule: Rule, verify=None) ->
 
 
 def _profile(rule: Rule, share: float):
-    """Sizes and hashes of a block's sets, and the shingles that many of its documents hold."""
+    """Sizes and hashes of the sets, and the shingles that many documents of a slice hold."""
 
-    def profile(table: pa.Table) -> pa.Table:
-        sets = Sets(table, rule, np.zeros(0, np.uint64))
-        ordered = np.sort(sets.grams)
-        start, end = runs_of(ordered)
-        often = end - start > max(8, share * len(sets.ids))
-        row = (table["block"][0].as_py(), sets.ids, sets.sizes, sets.keys, ordered[start][often], (end - start)[often])
-        return table_of([row], PROFILE)
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in text_slices(batches):
+            sets = Sets(table, rule, np.zeros(0, np.uint64))
+            ordered = np.sort(sets.grams)
+            start, end = runs_of(ordered)
+            often = end - start > max(8, share * len(sets.ids))
+            row = (sets.ids, sets.sizes, sets.keys, ordered[start][often], (end - start)[often])
+            yield from table_of([row], PROFILE).to_batches()
 
     return profile
 
@@ -161,10 +163,13 @@ def _heavy(batches):
 
 
 def _send_points(rule: Rule, heavy: np.ndarray, parts: int):
-    """Distinct sets of a block as points, to every hash range that holds an element of their prefix."""
+    """Distinct sets of a slice as points, to every hash range that holds an element of their prefix."""
 
-    def send(table: pa.Table) -> pa.Table:
-        sets = Sets(table, rule, heavy)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in text_slices(batches):
+            yield from table_of(rows_of(Sets(table, rule, heavy)), POINTS).to_batches()
+
+    def rows_of(sets: Sets) -> list[tuple]:
         one = np.zeros(len(sets.ids), bool)
         one[np.unique(sets.keys, return_index=True)[1]] = True
         prefix = np.where(one, rule.prefix(sets.sizes), 0)
@@ -179,7 +184,7 @@ def _send_points(rule: Rule, heavy: np.ndarray, parts: int):
             used, holder = np.unique(doc[a:b], return_inverse=True)
             rows.append((int(part[a]), sets.ids[used], sets.sizes[used], sets.keys[used], points[used], grams[a:b],
                          holder.astype(np.int32)))
-        return table_of(rows, POINTS)
+        return rows
 
     return send
 
@@ -189,7 +194,7 @@ def _candidates(rule: Rule):
 
     def find(table: pa.Table) -> pa.Table:
         ids, sizes = column_of(table, "docs", np.int64), column_of(table, "sizes", np.int64)
-        keys, points = column_of(table, "keys", np.uint64), column_of(table, "points", np.int32).reshape(-1, GROUPS)
+        keys, points = column_of(table, "keys", np.uint64), column_of(table, "points", np.uint32).reshape(-1, GROUPS)
         each = arrays_of(table, "docs", np.int64)
         shift = np.cumsum([0, *map(len, each)])
         holders = [x + s for x, s in zip(arrays_of(table, "holders", np.int32), shift)]
@@ -299,15 +304,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block_byt
     """
     rule = Rule(words, percent)
     total = text_size(docs)
-    blocked = docs.select("doc_id", "text", in_blocks(total, block_bytes))
-    profile = stored(blocked.groupBy("block").applyInArrow(_profile(rule, 0.01), PROFILE), "set-profile")
+    texts = docs.select("doc_id", "text")
+    blocked = texts.select("*", in_blocks(total, block_bytes))
+    profile = stored(texts.mapInArrow(_profile(rule, 0.01), PROFILE), "set-profile")
     sizes = profile.select("docs", "sizes", "keys").mapInArrow(_unpack, "id long, n_shingles long, set_key long")
     least = 0.005 * docs.count()
     often = profile.select("grams", "counts").mapInArrow(_heavy, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     heavy = np.sort(np.array([r["gram"] for r in often.where(F.col("n") > least).select("gram").collect()], np.int64).view(np.uint64))
 
-    parts = 1 + total // (4 * block_bytes)
-    near = blocked.groupBy("block").applyInArrow(_send_points(rule, heavy, parts), POINTS)
+    parts = 1 + total // (8 * block_bytes)
+    near = texts.mapInArrow(_send_points(rule, heavy, parts), POINTS)
     groups = components(near.groupBy("part").applyInArrow(_candidates(rule), "a long, b long"))
     members = groups.union(groups.select("component", "component").distinct()).toDF("doc", "group")
     elements = members.join(sizes.select(F.col("id").alias("doc"), "n_shingles").dropDuplicates(["doc"]), "doc")
