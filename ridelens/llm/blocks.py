@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.anchors import text_bytes
 
+# Stands for a NULL document id; sorts before all others.
+NO_ID = -(1 << 63)
+ASK = "part long, block long, numbers binary"
 KINDS = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary()}
 
 
@@ -27,7 +30,7 @@ def text_size(docs: DataFrame) -> int:
 
 def in_blocks(total: int, block_bytes: int, doc_id: str = "doc_id") -> Column:
     """The ``block`` of a document, when ``total`` bytes are dealt into blocks of about ``block_bytes``."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(1 + total // block_bytes)).alias("block")
+    return F.pmod(F.xxhash64(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))), F.lit(1 + total // block_bytes)).alias("block")
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = 1 << 22) -> Iterator[pa.Table]:
@@ -73,3 +76,17 @@ def table_of(rows: list[tuple], ddl: str) -> pa.Table:
     pack = zstandard.ZstdCompressor(level=1).compress
     packed = ([pack(np.ascontiguousarray(x)) for x in c] if f.type == pa.binary() else c for c, f in zip(columns, schema))
     return pa.table([pa.array(c, f.type) for c, f in zip(packed, schema)], schema=schema)
+
+
+def shared_numbers(table: pa.Table) -> pa.Table:
+    """Of the numbers in one range, those that occur twice, for every block that sent them.
+
+    The lowest bit isn't part of a number; it says that the block alone has it twice.
+    """
+    each = arrays_of(table, "numbers", np.uint64)
+    sent = np.sort(np.concatenate(each))
+    name = sent | np.uint64(1)
+    start, end = runs_of(name)
+    common = name[start[(end - start > 1) | (sent[end - 1] == name[start])]]
+    back = [np.intersect1d(x | np.uint64(1), common, assume_unique=True) for x in each]
+    return table_of(list(zip(table["part"].to_pylist(), table["block"].to_pylist(), back)), ASK)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.llm.blocks import NO_ID
 from ridelens.llm.storage import stored
 from ridelens.llm.url_rules import LOWER, UPPER
 
@@ -33,8 +34,15 @@ def phrases(items: DataFrame, window: int = 10) -> DataFrame:
     )
 
 
-def _postings(index: DataFrame) -> DataFrame:
-    return index.select("doc_id", F.posexplode("words").alias("pos", "term"))
+def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Positions of ``terms`` in the documents: ``place, pos`` and the columns of ``terms``."""
+    return docs.select("place", F.posexplode(words(F.col("text"))).alias("pos", "term")).join(terms, "term")
+
+
+def _broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """``df``, stored; marked for broadcast if it has at most ``most_rows`` rows, else left to a shuffled join."""
+    kept = stored(df, "terms")
+    return F.broadcast(kept) if kept.count() <= most_rows else kept
 
 
 def _occurrences(array: Column, value: Column) -> Column:
@@ -48,18 +56,17 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: i
     With ``slack`` above 0 a match is a proximity match: all words of the window, in any order
     and as often as in the window, among ``slack`` words more than it has, at or after ``start``.
 
-    The documents' words are stored once, and their positions are the postings of the index.  Each window is
+    The documents are dealt by id once, and each part holds the postings of its own documents.  Each window is
     looked up by its rarest word only: postings of that word, moved back by its offset in the
-    window, give the candidate starts, and these are held against the stored words.  The
+    window, give the candidate starts, and these are held against the document's words.  The
     frequencies cover all documents.  Texts that are NULL or have no words match nothing; rows
     that share a ``doc_id`` are each judged by their own text.
     """
-    index = stored(docs.select("*", words(F.col("text")).alias("words")), "token-index")
+    placed = docs.withColumn("place", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
     wanted = phrases(items, window)
-    terms = wanted.select("phrase", "item_ids", F.posexplode("phrase").alias("offset", "term"))
-    frequency = (
-        _postings(index).join(terms.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("postings"))
-    )
+    terms = stored(wanted.select("phrase", "item_ids", F.posexplode("phrase").alias("offset", "term")), "phrases")
+    vocabulary = _broadcast_if_small(terms.select("term").distinct())
+    frequency = _postings(placed, vocabulary).groupBy("term").agg(F.count("*").alias("postings"))
     rarest = (
         terms.join(frequency, "term")
         .groupBy("phrase")
@@ -71,12 +78,12 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: i
     starts = F.col("pos") - F.col("offset") + 1
     if slack:
         starts = F.explode(F.sequence(F.col("pos") + 2 - F.size("phrase") - slack, F.col("pos") + 1))
+    dealt = placed.repartition("place")
     found = (
-        _postings(index)
-        .join(rarest, "term")
-        .select(F.col("doc_id").alias("found_id"), starts.alias("start"), "phrase", "item_ids")
+        _postings(dealt, _broadcast_if_small(rarest))
+        .select("place", starts.alias("start"), "phrase", "item_ids")
         .where("start > 0")
-        .groupBy("found_id")
+        .groupBy("place")
         .agg(F.collect_set(F.struct("start", "phrase", "item_ids")).alias("candidates"))
     )
 
@@ -93,8 +100,11 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: i
         ),
     )
     empty = F.array().cast("array<struct<start:int,length:int,item_ids:array<bigint>>>")
-    return index.join(found, index["doc_id"].eqNullSafe(found["found_id"]), "left").select(
-        *[index[c] for c in index.columns if c != "matches"], F.coalesce(matches, empty).alias("matches")
+    own = [c for c in docs.columns if c not in ("place", "words", "matches")]
+    return (
+        dealt.join(found, "place", "left")
+        .withColumn("words", words(F.col("text")))
+        .select(*own, "words", F.coalesce(matches, empty).alias("matches"))
     )
 
 

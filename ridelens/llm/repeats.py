@@ -25,11 +25,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ridelens.llm.anchors import Rolling, Symbols, as_bytes, as_words, pieces, ragged, text_bytes
-from ridelens.llm.blocks import arrays_of, column_of, in_blocks, runs_of, share_of, table_of, text_size
+from ridelens.llm.blocks import ASK, NO_ID, arrays_of, column_of, in_blocks, runs_of, share_of, shared_numbers, table_of, text_size
 from ridelens.llm.window_index import RunLengthIndex, WaveletIndex
 
 ADDED = "kept binary, n_symbols long, n_removed long, removed array<struct<start:bigint,end:bigint>>"
-ASK = "part long, block long, anchors binary"
 SEND = "part long, block long, keys binary, docs binary, starts binary, sizes binary, texts binary"
 ANSWER = "block long, keys binary, docs binary, starts binary, sizes binary, repeated binary"
 
@@ -63,7 +62,7 @@ class Block:
     """The documents of one block in order of id, and the pieces of their windows."""
 
     def __init__(self, table: pa.Table, rule: Rule):
-        ids = table["doc_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
+        ids = table["doc_id"].cast(pa.int64()).fill_null(NO_ID).to_numpy()
         self.order = np.argsort(ids, kind="stable")
         self.table, self.ids = table.take(pa.array(self.order)), ids[self.order]
         self.rule, self.rolling = rule, Rolling()
@@ -99,22 +98,11 @@ def _report(rule: Rule, parts: int):
     return report
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Step 2: of the anchors in one range, those that occur twice, for every block that has them."""
-    each = arrays_of(table, "anchors", np.uint64)
-    sent = np.sort(np.concatenate(each))
-    name = sent | np.uint64(1)
-    start, end = runs_of(name)
-    common = name[start[(end - start > 1) | (sent[end - 1] == name[start])]]
-    back = [np.intersect1d(x | np.uint64(1), common, assume_unique=True) for x in each]
-    return table_of(list(zip(table["part"].to_pylist(), table["block"].to_pylist(), back)), ASK)
-
-
 def _send(rule: Rule, parts: int):
     """Step 3: pieces with common anchors, each distinct one with its first place in the block."""
 
     def send(docs: pa.Table, common: pa.Table) -> pa.Table:
-        names = np.sort(column_of(common, "anchors", np.uint64))
+        names = np.sort(column_of(common, "numbers", np.uint64))
         if not docs.num_rows or not len(names):
             return table_of([], SEND)
         block = Block(docs, rule)
@@ -235,7 +223,7 @@ def cut_repeats(docs: DataFrame, rule: Rule, block_bytes: int = 1 << 22, shard_b
     blocked = docs.select(*[f.name for f in kept], in_blocks(total, block_bytes))
     schema = T.StructType(kept + T.StructType.fromDDL(ADDED).fields)
     common = (
-        blocked.groupBy("block").applyInArrow(_report(rule, ranges), ASK).groupBy("part").applyInArrow(_shared, ASK)
+        blocked.groupBy("block").applyInArrow(_report(rule, ranges), ASK).groupBy("part").applyInArrow(shared_numbers, ASK)
     )
     sent = blocked.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(_send(rule, shards), SEND)
     answers = sent.groupBy("part").applyInArrow(_first_places(rule), ANSWER)

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.anchors import Rolling, as_words, mixed, ragged, text_bytes
-from ridelens.llm.blocks import arrays_of, column_of, in_blocks, runs_of, share_of, table_of, text_size, text_slices
+from ridelens.llm.blocks import ASK, NO_ID, arrays_of, column_of, in_blocks, runs_of, share_of, shared_numbers, table_of, text_size, text_slices
 from ridelens.llm.components import components
 from ridelens.llm.storage import stored
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-NO_ID = np.iinfo(np.int64).min
-GROUPS = 128
+GROUPS = 512
 LEAF = 16
 PROFILE = "docs binary, sizes binary, keys binary, grams binary, counts binary"
 POINTS = "part long, docs binary, sizes binary, keys binary, points binary, grams binary, holders binary"
@@ -82,7 +81,7 @@ class Sets:
 
 def points_of(grams: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     """For each of ``n`` sets, how many of its elements fall into each of the hash groups."""
-    cell = owner * GROUPS + (grams >> np.uint64(57)).astype(np.int64)
+    cell = owner * GROUPS + (grams >> np.uint64(55)).astype(np.int64)
     return np.bincount(cell, minlength=n * GROUPS).reshape(n, GROUPS).astype(np.uint32)
 
 
@@ -162,29 +161,54 @@ def _heavy(batches):
         yield pa.record_batch({"gram": grams, "n": column_of(table, "counts", np.int64)})
 
 
-def _send_points(rule: Rule, heavy: np.ndarray, parts: int):
-    """Distinct sets of a slice as points, to every hash range that holds an element of their prefix."""
+def _ask(rule: Rule, heavy: np.ndarray, parts: int):
+    """The prefix elements of a block's sets, only of those in ``firsts``; equal sets ask once."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in text_slices(batches):
-            yield from table_of(rows_of(Sets(table, rule, heavy)), POINTS).to_batches()
+    def ask(docs: pa.Table, firsts: pa.Table) -> pa.Table:
+        if not docs.num_rows or not firsts.num_rows:
+            return table_of([], ASK)
+        sets = Sets(_only(docs, firsts["first"].to_numpy()), rule, heavy)
+        sent = np.sort(mixed(sets.grams[ragged(sets.begins, rule.prefix(sets.sizes))]) | np.uint64(1))
+        start, end = runs_of(sent)
+        sent = sent[start] - (end - start == 1).astype(np.uint64)
+        part, own = share_of(sent, parts), docs["block"][0].as_py()
+        return table_of([(int(part[a]), own, sent[a:b]) for a, b in zip(*runs_of(part))], ASK)
+
+    return ask
+
+
+def _only(docs: pa.Table, ids: np.ndarray) -> pa.Table:
+    own = docs["doc_id"].cast(pa.int64()).fill_null(NO_ID).to_numpy()
+    return docs.filter(pa.array(np.isin(own, ids)))
 
-    def rows_of(sets: Sets) -> list[tuple]:
+
+def _send_points(rule: Rule, heavy: np.ndarray, parts: int):
+    """Distinct sets of a block as points, to every hash range that holds a prefix element they share with others."""
+
+    def send(docs: pa.Table, common: pa.Table) -> pa.Table:
+        names = np.sort(column_of(common, "numbers", np.uint64))
+        if not docs.num_rows or not len(names):
+            return table_of([], POINTS)
+        sets = Sets(docs, rule, heavy)
         one = np.zeros(len(sets.ids), bool)
         one[np.unique(sets.keys, return_index=True)[1]] = True
-        prefix = np.where(one, rule.prefix(sets.sizes), 0)
-        at = ragged(sets.begins, prefix)
-        grams, doc = mixed(sets.grams[at]), sets.doc[at]
-        points = points_of(sets.grams, sets.doc, len(sets.ids))
+        at = ragged(sets.begins, np.where(one, rule.prefix(sets.sizes), 0))
+        grams = mixed(sets.grams[at]) | np.uint64(1)
+        shared = names[np.minimum(np.searchsorted(names, grams), len(names) - 1)] == grams
+        grams, doc = grams[shared], sets.doc[at][shared]
         part = share_of(grams, parts)
         order = np.argsort(part, kind="stable")
         grams, doc, part = grams[order], doc[order], part[order]
         rows = []
         for a, b in zip(*runs_of(part)):
             used, holder = np.unique(doc[a:b], return_inverse=True)
-            rows.append((int(part[a]), sets.ids[used], sets.sizes[used], sets.keys[used], points[used], grams[a:b],
-                         holder.astype(np.int32)))
-        return rows
+            member = np.zeros(len(sets.ids), bool)
+            member[used] = True
+            inside = member[sets.doc]
+            owner = (np.cumsum(member) - 1)[sets.doc[inside]]
+            rows.append((int(part[a]), sets.ids[used], sets.sizes[used], sets.keys[used],
+                         points_of(sets.grams[inside], owner, len(used)), grams[a:b], holder.astype(np.int32)))
+        return table_of(rows, POINTS)
 
     return send
 
@@ -218,7 +242,7 @@ def _candidates(rule: Rule):
         a, b = np.unique(np.concatenate(pairs), axis=0).T
         fits = np.concatenate([np.zeros(0, bool), *(
             rule.links(np.minimum(points[x], points[y]).sum(axis=1), sizes[x], sizes[y])
-            for x, y in zip(np.array_split(a, 1 + len(a) // 65536), np.array_split(b, 1 + len(b) // 65536))
+            for x, y in zip(np.array_split(a, 1 + len(a) // 16384), np.array_split(b, 1 + len(b) // 16384))
         )])
         links = [np.stack([a[fits], b[fits]], axis=1)]
         root = np.arange(len(ids))
@@ -246,8 +270,7 @@ def _fetch(rule: Rule):
         if not docs.num_rows or not wanted.num_rows:
             return table_of([], SETS)
         names = wanted["doc"].to_numpy()
-        ids = docs["doc_id"].cast(pa.int64()).fill_null(NO_ID).to_numpy()
-        sets = Sets(docs.filter(pa.array(np.isin(ids, names))), rule, np.zeros(0, np.uint64))
+        sets = Sets(_only(docs, names), rule, np.zeros(0, np.uint64))
         at = np.searchsorted(sets.ids, names)
         rows = []
         for i, group, left, right, chunk in zip(at, *(wanted[c].to_pylist() for c in ("group", "left", "right", "chunk"))):
@@ -312,8 +335,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block_byt
     often = profile.select("grams", "counts").mapInArrow(_heavy, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     heavy = np.sort(np.array([r["gram"] for r in often.where(F.col("n") > least).select("gram").collect()], np.int64).view(np.uint64))
 
-    parts = 1 + total // (8 * block_bytes)
-    near = texts.mapInArrow(_send_points(rule, heavy, parts), POINTS)
+    first = sizes.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
+    firsts = first.select("first", in_blocks(total, block_bytes, "first"))
+    parts = 1 + total // (4 * block_bytes)
+    asked = blocked.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(_ask(rule, heavy, parts), ASK)
+    common = asked.groupBy("part").applyInArrow(shared_numbers, ASK)
+    near = blocked.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(_send_points(rule, heavy, parts), POINTS)
     groups = components(near.groupBy("part").applyInArrow(_candidates(rule), "a long, b long"))
     members = groups.union(groups.select("component", "component").distinct()).toDF("doc", "group")
     elements = members.join(sizes.select(F.col("id").alias("doc"), "n_shingles").dropDuplicates(["doc"]), "doc")
@@ -328,8 +355,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block_byt
     task = F.pmod(F.xxhash64("group", "left", "right"), F.lit(parts))
     linked = components(sets.groupBy(task.alias("task")).applyInArrow(_verify(rule), "a long, b long"))
 
-    no_id = F.lit(int(NO_ID))
-    first = sizes.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
+    no_id = F.lit(NO_ID)
     named = first.join(linked, first["first"] == linked["node"], "left").select(
         F.col("set_key").alias("named_key"), F.coalesce("component", "first").alias("component")
     )
