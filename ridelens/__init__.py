@@ -9,7 +9,7 @@ and paths; the caller owns the session and its configuration.
 Layout:
 
 * ``ridelens.functions``  column expressions shared by every job
-  (validity, revenue, calendar keys, exact money sums, time-text parsing).
+  (validity, revenue, calendar keys, mergeable sums, time-text parsing).
 * ``ridelens.sources``    readers: monthly trip files, both delivery layouts,
   lookups, stored CSV aggregates and the Parquet file catalog.
 * ``ridelens.sinks``      writers: partitioned Parquet, CSV, JSON summary.

@@ -1,6 +1,6 @@
 """Column expressions shared by every job."""
 
-from ridelens.functions.exact import (
+from ridelens.functions.sums import (
     SumSpec,
     final_avg,
     final_sum,

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ridelens.schema import DEFAULT_RULES, CleaningRules
 
 # A time text is accepted only in one of these two shapes.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 # Characters removed from both ends of a base number.
 WHITESPACE = " \t\n\r\f\u000b"
 

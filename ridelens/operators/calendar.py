@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.exact import SumSpec, exact_sum, final_sum, partial_sums
-from ridelens.schema import DISTANCE_SCALE, MONEY_SCALE
+from ridelens.functions.sums import SumSpec, final_sum, partial_sums
 
 
 def _with_pickup(clean: DataFrame) -> DataFrame:
@@ -28,8 +27,8 @@ def daily_trip_series(clean: DataFrame) -> DataFrame:
         .groupBy("pickup_date")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            exact_sum(F.col("total_revenue"), MONEY_SCALE).alias("total_revenue"),
-            exact_sum(F.col("trip_miles"), DISTANCE_SCALE).alias("total_miles"),
+            F.sum(F.col("total_revenue")).alias("total_revenue"),
+            F.sum(F.col("trip_miles")).alias("total_miles"),
         )
         .orderBy("pickup_date")
     )
@@ -93,7 +92,7 @@ def _monthly_totals(clean: DataFrame) -> DataFrame:
     return (
         clean.filter(F.col("pickup_month").isNotNull())
         .groupBy("pickup_month")
-        .agg(F.count(F.lit(1)).alias("trips"), *partial_sums(SumSpec("revenue", F.col("total_revenue"), MONEY_SCALE)))
+        .agg(F.count(F.lit(1)).alias("trips"), *partial_sums(SumSpec("revenue", F.col("total_revenue"))))
     )
 
 
@@ -109,7 +108,7 @@ def month_over_month_growth(clean: DataFrame) -> DataFrame:
     without trips is never skipped over.
     """
     months = _monthly_totals(clean).select(
-        "pickup_month", F.col("trips").cast("bigint").alias("trips"), final_sum("revenue", MONEY_SCALE).alias("total_revenue")
+        "pickup_month", F.col("trips").cast("bigint").alias("trips"), final_sum("revenue").alias("total_revenue")
     )
     prev = months.select(
         F.col("pickup_month").alias("prev_month"),
@@ -135,29 +134,23 @@ def cumulative_revenue(clean: DataFrame) -> DataFrame:
     """Running totals of trips and revenue over months in calendar order.
 
     The running sum runs over the monthly aggregate (one row per month, a
-    calendar-bounded size) in fixed point, so the last row equals the exact
-    total.
+    calendar-bounded size).
     """
     months = _monthly_totals(clean)
     upto = Window.orderBy("pickup_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = months.select(
         "pickup_month",
         "trips",
-        "revenue__fx",
-        "revenue__fl",
-        "revenue__bad",
-        "revenue__n",
+        "revenue__sum",
         F.sum("trips").over(upto).alias("cumulative_trips"),
-        F.sum("revenue__fx").over(upto).alias("cum__fx"),
-        F.sum("revenue__fl").over(upto).alias("cum__fl"),
-        F.max("revenue__bad").over(upto).alias("cum__bad"),
+        F.sum("revenue__sum").over(upto).alias("cum__sum"),
     )
     return running.select(
         "pickup_month",
         F.col("trips").cast("bigint").alias("trips"),
-        final_sum("revenue", MONEY_SCALE).alias("total_revenue"),
+        final_sum("revenue").alias("total_revenue"),
         F.col("cumulative_trips").cast("bigint").alias("cumulative_trips"),
-        final_sum("cum", MONEY_SCALE).alias("cumulative_revenue"),
+        final_sum("cum").alias("cumulative_revenue"),
     ).orderBy("pickup_month")
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.exact import SumSpec, final_sum, partial_sums
+from ridelens.functions.clock import seconds_between
+from ridelens.functions.sums import SumSpec, final_sum, partial_sums
 from ridelens.functions.trips import base_key
 from ridelens.operators.distributions import nearest_rank_percentiles
 from ridelens.operators.lookups import lookup
-from ridelens.schema import DISTANCE_SCALE, MONEY_SCALE
 
 
 def licence_brands(bases: DataFrame) -> DataFrame:
@@ -25,9 +25,9 @@ def licence_brands(bases: DataFrame) -> DataFrame:
 def company_monthly_metrics(clean: DataFrame, bases: DataFrame) -> DataFrame:
     """Trips, revenue, driver pay and tips per pickup month and licence, with the brand."""
     specs = [
-        SumSpec("revenue", F.col("total_revenue"), MONEY_SCALE),
-        SumSpec("pay", F.col("driver_pay"), MONEY_SCALE),
-        SumSpec("tips", F.col("tips"), MONEY_SCALE),
+        SumSpec("revenue", F.col("total_revenue")),
+        SumSpec("pay", F.col("driver_pay")),
+        SumSpec("tips", F.col("tips")),
     ]
     agg = clean.groupBy("pickup_month", "hvfhs_license_num").agg(
         F.count(F.lit(1)).alias("trips"), *[a for s in specs for a in partial_sums(s)]
@@ -40,9 +40,9 @@ def company_monthly_metrics(clean: DataFrame, bases: DataFrame) -> DataFrame:
             "hvfhs_license_num",
             "dba",
             F.col("trips").cast("bigint"),
-            final_sum("revenue", MONEY_SCALE).alias("total_revenue"),
-            final_sum("pay", MONEY_SCALE).alias("total_driver_pay"),
-            final_sum("tips", MONEY_SCALE).alias("total_tips"),
+            final_sum("revenue").alias("total_revenue"),
+            final_sum("pay").alias("total_driver_pay"),
+            final_sum("tips").alias("total_tips"),
         )
         .orderBy(F.col("pickup_month").asc_nulls_first(), "hvfhs_license_num")
     )
@@ -57,7 +57,7 @@ def base_monthly_metrics(clean: DataFrame, bases: DataFrame) -> DataFrame:
     agg = (
         clean.withColumn("base_key", base_key())
         .groupBy("pickup_month", "base_key")
-        .agg(F.count(F.lit(1)).alias("trips"), *partial_sums(SumSpec("revenue", F.col("total_revenue"), MONEY_SCALE)))
+        .agg(F.count(F.lit(1)).alias("trips"), *partial_sums(SumSpec("revenue", F.col("total_revenue"))))
     )
     return (
         agg.join(_registry(bases), "base_key", "left")
@@ -67,7 +67,7 @@ def base_monthly_metrics(clean: DataFrame, bases: DataFrame) -> DataFrame:
             "base_name",
             "status",
             F.col("trips").cast("bigint"),
-            final_sum("revenue", MONEY_SCALE).alias("total_revenue"),
+            final_sum("revenue").alias("total_revenue"),
         )
         .orderBy(F.col("pickup_month").asc_nulls_first(), "base_key")
     )
@@ -80,39 +80,37 @@ def company_market_share(clean: DataFrame) -> DataFrame:
     a handful of rows per month.
     """
     agg = clean.groupBy("pickup_month", "hvfhs_license_num").agg(
-        F.count(F.lit(1)).alias("trips"), *partial_sums(SumSpec("revenue", F.col("total_revenue"), MONEY_SCALE))
+        F.count(F.lit(1)).alias("trips"), *partial_sums(SumSpec("revenue", F.col("total_revenue")))
     )
     month = Window.partitionBy("pickup_month")
     with_totals = agg.select(
         "*",
         F.sum("trips").over(month).alias("month_trips"),
-        F.sum("revenue__fx").over(month).alias("m__fx"),
-        F.sum("revenue__fl").over(month).alias("m__fl"),
-        F.max("revenue__bad").over(month).alias("m__bad"),
+        F.sum("revenue__sum").over(month).alias("m__sum"),
     )
     return with_totals.select(
         "pickup_month",
         "hvfhs_license_num",
         F.col("trips").cast("bigint"),
         (F.col("trips") / F.col("month_trips")).alias("trip_share"),
-        F.try_divide(final_sum("revenue", MONEY_SCALE), final_sum("m", MONEY_SCALE)).alias("revenue_share"),
+        F.try_divide(final_sum("revenue"), final_sum("m")).alias("revenue_share"),
     ).orderBy(F.col("pickup_month").asc_nulls_first(), "hvfhs_license_num")
 
 
 def driver_pay_share(clean: DataFrame) -> DataFrame:
     """Fare and driver pay totals per month and licence, their ratio and pay per mile."""
     specs = [
-        SumSpec("fare", F.col("base_passenger_fare"), MONEY_SCALE),
-        SumSpec("pay", F.col("driver_pay"), MONEY_SCALE),
-        SumSpec("miles", F.col("trip_miles"), DISTANCE_SCALE),
+        SumSpec("fare", F.col("base_passenger_fare")),
+        SumSpec("pay", F.col("driver_pay")),
+        SumSpec("miles", F.col("trip_miles")),
     ]
     agg = clean.groupBy("pickup_month", "hvfhs_license_num").agg(*[a for s in specs for a in partial_sums(s)])
     out = agg.select(
         "pickup_month",
         "hvfhs_license_num",
-        final_sum("fare", MONEY_SCALE).alias("total_fare"),
-        final_sum("pay", MONEY_SCALE).alias("total_driver_pay"),
-        final_sum("miles", DISTANCE_SCALE).alias("total_miles"),
+        final_sum("fare").alias("total_fare"),
+        final_sum("pay").alias("total_driver_pay"),
+        final_sum("miles").alias("total_miles"),
     )
     return out.select(
         "pickup_month",
@@ -203,7 +201,7 @@ def wav_fulfilment_rate(clean: DataFrame) -> DataFrame:
 
 def wait_seconds() -> F.Column:
     """Whole seconds from request to pickup."""
-    return F.timestamp_diff("SECOND", F.col("request_datetime"), F.col("pickup_datetime"))
+    return seconds_between(F.col("request_datetime"), F.col("pickup_datetime"))
 
 
 def wait_time_percentiles(clean: DataFrame) -> DataFrame:
@@ -252,14 +250,14 @@ def driver_pay_per_hour(clean: DataFrame) -> DataFrame:
     timed = clean.filter(F.col("trip_time") > 0)
     agg = timed.groupBy("pickup_month", "hvfhs_license_num").agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"),
-        *partial_sums(SumSpec("pay", F.col("driver_pay"), MONEY_SCALE)),
+        *partial_sums(SumSpec("pay", F.col("driver_pay"))),
         F.sum("trip_time").alias("seconds"),
     )
     return agg.select(
         "pickup_month",
         "hvfhs_license_num",
         "trips",
-        final_sum("pay", MONEY_SCALE).alias("total_driver_pay"),
+        final_sum("pay").alias("total_driver_pay"),
         (F.col("seconds") / F.lit(3600.0)).alias("driver_hours"),
-        F.try_divide(final_sum("pay", MONEY_SCALE), F.col("seconds") / F.lit(3600.0)).alias("pay_per_hour"),
+        F.try_divide(final_sum("pay"), F.col("seconds") / F.lit(3600.0)).alias("pay_per_hour"),
     ).orderBy(F.col("pickup_month").asc_nulls_first(), "hvfhs_license_num")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.exact import exact_avg, exact_sum
-from ridelens.schema import DISTANCE_SCALE, MONEY_SCALE
 
 
 def nearest_rank_percentiles(
@@ -91,7 +89,7 @@ def tip_rate_by_hour(clean: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("trips"),
             F.count_if(tipped).cast("bigint").alias("tipped_trips"),
-            exact_avg(F.when(tipped, F.col("tips")), MONEY_SCALE).alias("avg_tip_when_tipped"),
+            F.avg(F.when(tipped, F.col("tips"))).alias("avg_tip_when_tipped"),
             stable_avg(F.when(tipped, F.col("tips") / F.col("base_passenger_fare"))).alias("avg_tip_pct"),
         )
         .select(
@@ -139,9 +137,9 @@ def distance_band_profile(clean: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("trips"),
             F.avg(F.col("trip_time").cast("double")).alias("avg_trip_time_s"),
-            exact_avg(F.col("base_passenger_fare"), MONEY_SCALE).alias("avg_fare"),
+            F.avg(F.col("base_passenger_fare")).alias("avg_fare"),
             F.try_divide(
-                exact_sum(F.col("total_revenue"), MONEY_SCALE), exact_sum(F.col("trip_miles"), DISTANCE_SCALE)
+                F.sum(F.col("total_revenue")), F.sum(F.col("trip_miles"))
             ).alias("revenue_per_mile"),
         )
     )

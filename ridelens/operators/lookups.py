@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.trips import WHITESPACE
+
 def lookup(table: DataFrame) -> DataFrame:
     """A reference table prepared for joining onto aggregated trips.
 
@@ -27,7 +29,7 @@ def zone_attributes(zones: DataFrame, prefix: str, attrs: dict[str, F.Column] |
     """
     attrs = attrs or {
         "borough": F.col("borough"),
-        "zone_name": F.trim(F.col("zone_name")),
+        "zone_name": F.trim(F.col("zone_name"), F.lit(WHITESPACE)),
         "service_zone": F.col("service_zone"),
         "is_airport": F.coalesce(F.col("service_zone").isin("Airports", "EWR"), F.lit(False)),
     }

@@ -3,7 +3,7 @@
 Every metric is a hash aggregate with map-side partial aggregation, so a
 month or hour holding a large share of all trips never lands on one task as
 raw rows.  Money and distance are summed exactly (see
-``ridelens.functions.exact``), which also lets stored partial aggregates be
+``ridelens.functions.sums``), which also lets stored partial aggregates be
 merged without drift.
 """
 
@@ -12,36 +12,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.exact import SumSpec, exact_sum, final_avg, final_sum, merge_partials, partial_sums
+from ridelens.functions.sums import SumSpec, final_avg, final_sum, merge_partials, partial_sums
 from ridelens.functions.trips import is_valid
-from ridelens.schema import DEFAULT_RULES, DISTANCE_SCALE, MONEY_SCALE, CleaningRules
+from ridelens.schema import DEFAULT_RULES, CleaningRules
 
-# The summed measures of a cleaned trip: (name, column, fixed-point scale).
+# The summed measures of a cleaned trip: (name, column).
 TRIP_MEASURES = (
-    ("revenue", "total_revenue", MONEY_SCALE),
-    ("miles", "trip_miles", DISTANCE_SCALE),
-    ("tips", "tips", MONEY_SCALE),
+    ("revenue", "total_revenue"),
+    ("miles", "trip_miles"),
+    ("tips", "tips"),
 )
 
 
 def trip_partials(keys: list[str]) -> tuple[list[str], list[Column]]:
     """Partial aggregate expressions of trips, revenue, miles and tips."""
     aggs: list[Column] = [F.count(F.lit(1)).alias("trips")]
-    for name, col, scale in TRIP_MEASURES:
-        aggs += partial_sums(SumSpec(name, F.col(col), scale))
+    for name, col in TRIP_MEASURES:
+        aggs += partial_sums(SumSpec(name, F.col(col)))
     return keys, aggs
 
 
 def merge_trip_partials() -> list[Column]:
     """Expressions that merge stored partial trip aggregates."""
     aggs: list[Column] = [F.sum("trips").alias("trips")]
-    for name, _, _ in TRIP_MEASURES:
+    for name, _ in TRIP_MEASURES:
         aggs += merge_partials(name)
     return aggs
 
 
 def partial_trip_aggregate(clean: DataFrame, keys: list[str]) -> DataFrame:
-    """Mergeable per-key state: trip count and exact partial sums of revenue, miles and tips."""
+    """Mergeable per-key state: trip count and partial sums of revenue, miles and tips."""
     keys, aggs = trip_partials(keys)
     return clean.groupBy(*keys).agg(*aggs)
 
@@ -57,12 +57,12 @@ def monthly_columns(state: DataFrame) -> DataFrame:
     return state.select(
         "pickup_month",
         F.col("trips").cast("bigint").alias("trips"),
-        final_sum("revenue", MONEY_SCALE).alias("total_revenue"),
-        final_avg("revenue", MONEY_SCALE).alias("avg_revenue_per_trip"),
-        final_sum("miles", DISTANCE_SCALE).alias("total_miles"),
-        final_avg("miles", DISTANCE_SCALE).alias("avg_trip_miles"),
-        final_sum("tips", MONEY_SCALE).alias("total_tips"),
-        final_avg("tips", MONEY_SCALE).alias("avg_tip"),
+        final_sum("revenue").alias("total_revenue"),
+        final_avg("revenue").alias("avg_revenue_per_trip"),
+        final_sum("miles").alias("total_miles"),
+        final_avg("miles").alias("avg_trip_miles"),
+        final_sum("tips").alias("total_tips"),
+        final_avg("tips").alias("avg_tip"),
     )
 
 
@@ -89,11 +89,11 @@ def summary_from_partials(partials: DataFrame) -> DataFrame:
     merged = partials.agg(*merge_trip_partials())
     return merged.select(
         F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("total_trips"),
-        final_sum("revenue", MONEY_SCALE).alias("total_revenue"),
-        final_sum("miles", DISTANCE_SCALE).alias("total_miles"),
-        final_avg("miles", DISTANCE_SCALE).alias("avg_trip_miles"),
-        final_avg("revenue", MONEY_SCALE).alias("avg_revenue_per_trip"),
-        final_sum("tips", MONEY_SCALE).alias("total_tips"),
+        final_sum("revenue").alias("total_revenue"),
+        final_sum("miles").alias("total_miles"),
+        final_avg("miles").alias("avg_trip_miles"),
+        final_avg("revenue").alias("avg_revenue_per_trip"),
+        final_sum("tips").alias("total_tips"),
     )
 
 
@@ -125,7 +125,7 @@ def grand_totals(monthly: DataFrame) -> DataFrame:
     overall summary's revenue to the last digit.
     """
     return monthly.agg(
-        F.coalesce(exact_sum(F.col("total_revenue"), MONEY_SCALE), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.sum(F.col("total_revenue")), F.lit(0.0)).alias("total_revenue"),
         F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("total_trips"),
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.functions.clock import seconds_between
 from ridelens.functions.trips import distance_ok, fare_ok, is_valid, parse_time_text, pickup_month
 from ridelens.operators.calendar import previous_month
 from ridelens.schema import DEFAULT_RULES, CleaningRules
@@ -63,7 +64,7 @@ def timestamp_order_violations(trips: DataFrame, max_gap_s: int = 60) -> DataFra
     """Per file: rows with a pickup, and those with request after pickup, dropoff before pickup,
     or a pickup-to-dropoff time differing from ``trip_time`` by more than ``max_gap_s``."""
     checked = trips.filter(F.col("pickup_datetime").isNotNull())
-    elapsed = F.timestamp_diff("SECOND", F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    elapsed = seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
     return (
         checked.groupBy("file_month")
         .agg(

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.exact import SumSpec, final_sum, partial_sums
+from ridelens.functions.sums import SumSpec, final_sum, partial_sums
 from ridelens.functions.trips import valid_filter
 from ridelens.operators.cleaning import with_trip_columns
-from ridelens.schema import MONEY_SCALE
 
 # Rank error 1/accuracy of Spark's quantile sketch; 10,000 gives 0.01% of rank.
 QUANTILE_ACCURACY = 10_000
@@ -106,11 +105,11 @@ def sampled_monthly_revenue(trips: DataFrame, fraction: float = 0.01, seed: int
     """
     sample = with_trip_columns(trips.sample(withReplacement=False, fraction=fraction, seed=seed).filter(valid_filter()))
     agg = sample.groupBy("pickup_month").agg(
-        F.count(F.lit(1)).alias("sample_trips"), *partial_sums(SumSpec("revenue", F.col("total_revenue"), MONEY_SCALE))
+        F.count(F.lit(1)).alias("sample_trips"), *partial_sums(SumSpec("revenue", F.col("total_revenue")))
     )
     return agg.select(
         "pickup_month",
         F.col("sample_trips").cast("bigint"),
         (F.col("sample_trips") / F.lit(fraction)).alias("est_trips"),
-        (final_sum("revenue", MONEY_SCALE) / F.lit(fraction)).alias("est_revenue"),
+        (final_sum("revenue") / F.lit(fraction)).alias("est_revenue"),
     ).orderBy(F.col("pickup_month").asc_nulls_first())

@@ -12,23 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.exact import SumSpec, exact_avg, exact_sum, final_avg, final_sum, merge_partials, partial_sums
+from ridelens.functions.sums import SumSpec, final_avg, final_sum, merge_partials, partial_sums
 from ridelens.operators.calendar import days_in_span
 from ridelens.operators.distributions import nearest_rank_percentiles
 from ridelens.operators.lookups import join_zone, zone_attributes
-from ridelens.schema import DISTANCE_SCALE, MONEY_SCALE
 
 
 def _revenue() -> SumSpec:
-    return SumSpec("revenue", F.col("total_revenue"), MONEY_SCALE)
+    return SumSpec("revenue", F.col("total_revenue"))
 
 
 def _miles() -> SumSpec:
-    return SumSpec("miles", F.col("trip_miles"), DISTANCE_SCALE)
+    return SumSpec("miles", F.col("trip_miles"))
 
 
 def _fare() -> SumSpec:
-    return SumSpec("fare", F.col("base_passenger_fare"), MONEY_SCALE)
+    return SumSpec("fare", F.col("base_passenger_fare"))
 
 
 def borough_monthly_metrics(clean: DataFrame, zones: DataFrame) -> DataFrame:
@@ -45,9 +44,9 @@ def borough_monthly_metrics(clean: DataFrame, zones: DataFrame) -> DataFrame:
         "pickup_month",
         "pickup_borough",
         F.col("trips").cast("bigint").alias("trips"),
-        final_sum("revenue", MONEY_SCALE).alias("total_revenue"),
-        final_avg("revenue", MONEY_SCALE).alias("avg_revenue_per_trip"),
-        final_sum("miles", DISTANCE_SCALE).alias("total_miles"),
+        final_sum("revenue").alias("total_revenue"),
+        final_avg("revenue").alias("avg_revenue_per_trip"),
+        final_sum("miles").alias("total_miles"),
     ).orderBy(F.col("pickup_month").asc_nulls_first(), F.col("pickup_borough").asc_nulls_first())
 
 
@@ -55,7 +54,7 @@ def zone_monthly_pickups(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per pickup month and pickup zone, with the trimmed zone name."""
     per_zone = clean.groupBy("pickup_month", "PULocationID").agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"),
-        exact_sum(F.col("total_revenue"), MONEY_SCALE).alias("total_revenue"),
+        F.sum(F.col("total_revenue")).alias("total_revenue"),
     )
     return (
         join_zone(per_zone, zones, "PULocationID", "pu_")
@@ -68,14 +67,14 @@ def od_flow_matrix(clean: DataFrame) -> DataFrame:
     """Trips, revenue and mean distance per pickup month and origin-destination pair."""
     return clean.groupBy("pickup_month", "PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"),
-        exact_sum(F.col("total_revenue"), MONEY_SCALE).alias("total_revenue"),
-        exact_avg(F.col("trip_miles"), DISTANCE_SCALE).alias("avg_trip_miles"),
+        F.sum(F.col("total_revenue")).alias("total_revenue"),
+        F.avg(F.col("trip_miles")).alias("avg_trip_miles"),
     )
 
 
 def airport_trip_metrics(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Airport trips per month and direction ('from', 'to', 'both'): count, revenue, distance, fees."""
-    specs = [_revenue(), _miles(), SumSpec("airport_fee", F.col("airport_fee"), MONEY_SCALE), SumSpec("tolls", F.col("tolls"), MONEY_SCALE)]
+    specs = [_revenue(), _miles(), SumSpec("airport_fee", F.col("airport_fee")), SumSpec("tolls", F.col("tolls"))]
     per_pair = clean.groupBy("pickup_month", "PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trips"), *[a for s in specs for a in partial_sums(s)]
     )
@@ -93,10 +92,10 @@ def airport_trip_metrics(clean: DataFrame, zones: DataFrame) -> DataFrame:
         "pickup_month",
         "direction",
         F.col("trips").cast("bigint").alias("trips"),
-        final_sum("revenue", MONEY_SCALE).alias("total_revenue"),
-        final_avg("miles", DISTANCE_SCALE).alias("avg_trip_miles"),
-        final_sum("airport_fee", MONEY_SCALE).alias("total_airport_fee"),
-        final_sum("tolls", MONEY_SCALE).alias("total_tolls"),
+        final_sum("revenue").alias("total_revenue"),
+        final_avg("miles").alias("avg_trip_miles"),
+        final_sum("airport_fee").alias("total_airport_fee"),
+        final_sum("tolls").alias("total_tolls"),
     ).orderBy(F.col("pickup_month").asc_nulls_first(), "direction")
 
 
@@ -122,7 +121,7 @@ def revenue_rollup_borough_month(clean: DataFrame, zones: DataFrame) -> DataFram
             borough.cast("string").alias("pickup_borough"),
             month.cast("string").alias("pickup_month"),
             F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
-            final_sum("revenue", MONEY_SCALE).alias("total_revenue"),
+            final_sum("revenue").alias("total_revenue"),
         )
 
     merge = [F.sum("trips").alias("trips"), *merge_partials("revenue")]
@@ -196,8 +195,8 @@ def fare_per_mile_by_borough(clean: DataFrame, zones: DataFrame) -> DataFrame:
         "pickup_month",
         "pickup_borough",
         F.col("trips").cast("bigint").alias("trips"),
-        final_sum("fare", MONEY_SCALE).alias("total_fare"),
-        final_sum("miles", DISTANCE_SCALE).alias("total_miles"),
+        final_sum("fare").alias("total_fare"),
+        final_sum("miles").alias("total_miles"),
     )
     return out.withColumn("fare_per_mile", F.try_divide(F.col("total_fare"), F.col("total_miles"))).orderBy(
         F.col("pickup_month").asc_nulls_first(), F.col("pickup_borough").asc_nulls_first()
@@ -206,7 +205,7 @@ def fare_per_mile_by_borough(clean: DataFrame, zones: DataFrame) -> DataFrame:
 
 def cbd_fee_daily(clean: DataFrame, zones: DataFrame, since: str = "2025-01-05") -> DataFrame:
     """Per pickup date and borough since ``since``: trips, charged trips, fee total, trips lacking the fee."""
-    fee = SumSpec("fee", F.col("cbd_congestion_fee"), MONEY_SCALE)
+    fee = SumSpec("fee", F.col("cbd_congestion_fee"))
     per_zone = (
         clean.filter(F.col("pickup_datetime") >= F.lit(since).cast("timestamp_ntz"))
         .groupBy("pickup_date", "PULocationID")
@@ -232,7 +231,7 @@ def cbd_fee_daily(clean: DataFrame, zones: DataFrame, since: str = "2025-01-05")
         "pickup_borough",
         F.col("trips").cast("bigint"),
         F.col("charged_trips").cast("bigint"),
-        final_sum("fee", MONEY_SCALE).alias("total_cbd_fee"),
+        final_sum("fee").alias("total_cbd_fee"),
         F.col("missing_fee_trips").cast("bigint"),
     ).orderBy("pickup_date", F.col("pickup_borough").asc_nulls_first())
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.functions.trips import distance_ok, fare_ok, total_revenue as revenue_expr
 from ridelens.operators import cleaning, metrics
 from ridelens.plans.sql_fragments import CLEAN_CTE, REVENUE, VALID, miles_avg, miles_sum, money_avg, money_sum
 from ridelens.schema import TRIP_COLUMNS
+from ridelens.session import fresh_work_dir
 from ridelens.sources.trips import harmonize_layout, read_legacy_trips, read_trips, table_path
 
 
@@ -107,8 +110,20 @@ DEDUP_TRIPS_SQL = f"SELECT DISTINCT {', '.join(TRIP_COLUMNS)} FROM trips"
 
 
 def quarantine_invalid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every invalid trip row with the reason it was rejected."""
-    return cleaning.quarantine_trips(trips(spark, tables_dir))
+    """Every invalid trip row with the reason it was rejected, from the quarantine table written beside the cleaned trips."""
+    work = fresh_work_dir(spark, "quarantine")
+    return store_validated(trips(spark, tables_dir), os.path.join(work, "cleaned"), os.path.join(work, "quarantined"))
+
+
+def store_validated(delivered: DataFrame, clean_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write valid rows to one folder and the others, with their reason, to another; returns the latter read back.
+
+    Together the two tables hold every delivered row once.
+    """
+    cleaning.clean_trips(delivered).write.mode("overwrite").parquet(clean_dir)
+    rejected = cleaning.quarantine_trips(delivered)
+    rejected.write.mode("overwrite").parquet(quarantine_dir)
+    return delivered.sparkSession.read.schema(rejected.schema).parquet(quarantine_dir)
 
 
 QUARANTINE_INVALID_TRIPS_SQL = (

@@ -71,7 +71,7 @@ def run_pipeline(
 
     The raw files are scanned once: raw and valid row counts are observed
     while the cleaned trips are written.  The aggregates are then derived from
-    one exact partial aggregate per (month, hour) of the stored cleaned data,
+    one partial aggregate per (month, hour) of the stored cleaned data,
     a calendar-bounded table, instead of rescanning the raw input per output;
     the four aggregate outputs are written concurrently from that cached table.
 

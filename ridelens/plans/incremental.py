@@ -115,29 +115,21 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 STATE_DDL = (
     "pickup_month string, file_month string, trips bigint, "
-    + ", ".join(f"{m}__fx bigint, {m}__fl double, {m}__bad int, {m}__n bigint" for m in ("revenue", "miles", "tips"))
+    + ", ".join(f"{m}__sum double, {m}__n bigint" for m in ("revenue", "miles", "tips"))
 )
 
 
-def _reached(state: DataFrame, month: str) -> DataFrame:
-    return state.filter(F.col("file_month") == month).select(F.col("pickup_month").alias("reached")).distinct()
-
-
 def apply_delivery(
     spark: SparkSession, raw_dir: str, state_dir: str, table_dir: str, month: str, pattern: str = DEFAULT_MONTH_PATTERN
 ) -> None:
     """Merge one delivery into the stored monthly table.
 
-    1. The delivery's exact partial aggregate per pickup month replaces its
+    1. The delivery's partial aggregate per pickup month replaces its
        own folder of the state (applying it twice writes the same state).
-    2. The months it reaches now or reached before (late rows included) are
-       recomputed from the state of all deliveries and overwrite only their
-       partitions of the monthly table; other months stay as they are.  A
-       month left without trips keeps a row with 0 trips, which readers skip.
+    2. The table is compared with the state of all deliveries, and only the partitions of months
+       that differ are overwritten.  A stop between the two steps loses nothing: the
+       next run compares again.  A month left without trips keeps a row with 0 trips, which readers skip.
     """
-    state = spark.read.schema(STATE_DDL).parquet(state_dir) if _exists(spark, state_dir) else None
-    before = _reached(state, month).collect() if state is not None else []
-
     raw = scan_months(spark, raw_dir, [month], pattern, schema=TRIP_SCHEMA)
     partial = partial_trip_aggregate(clean_trips(raw), ["pickup_month"])
     (
@@ -146,21 +138,21 @@ def apply_delivery(
         .partitionBy("pickup_month")
         .parquet(delivery_folder(state_dir, month))
     )
-
     state = spark.read.schema(STATE_DDL).parquet(state_dir)
-    reached = _reached(state, month)
-    if before:
-        reached = reached.union(spark.createDataFrame([(r[0],) for r in before], "reached string")).distinct()
-    merged = state.join(reached, state["pickup_month"].eqNullSafe(reached["reached"]), "left_semi")
-    merged = merged.groupBy("pickup_month").agg(*merge_trip_partials())
-    recomputed = reached.join(merged, reached["reached"].eqNullSafe(merged["pickup_month"]), "left").select(
-        F.col("reached").alias("pickup_month"),
-        F.coalesce(F.col("trips"), F.lit(0)).alias("trips"),
-        *[c for c in merged.columns if c not in ("pickup_month", "trips")],
-    )
+    current = monthly_columns(state.groupBy("pickup_month").agg(*merge_trip_partials()))
+    if _exists(spark, table_dir):
+        held = spark.read.schema(MONTHLY_METRICS_DDL).parquet(table_dir).select(current.columns)
+        gone = held.where("trips > 0").join(
+            current.select(F.col("pickup_month").alias("now")), F.col("pickup_month").eqNullSafe(F.col("now")), "left_anti"
+        )
+        emptied = gone.select(
+            "pickup_month", F.lit(0).cast("bigint").alias("trips"),
+            *[F.lit(None).cast(t).alias(c) for c, t in current.dtypes if c not in ("pickup_month", "trips")],
+        )
+        current = current.exceptAll(held).unionByName(emptied)
+    changed = spark.createDataFrame(current.collect(), current.schema)
     (
-        monthly_columns(recomputed)
-        .write.mode("overwrite")
+        changed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("pickup_month")
         .parquet(table_dir)

@@ -8,6 +8,7 @@ from ridelens.operators import quality
 from ridelens.plans.core import legacy_trips, trips
 from ridelens.plans.sql_fragments import MONTH, VALID
 from ridelens.schema import TRIP_COLUMNS
+from ridelens.sources.trips import read_table
 
 _PREV_FILE_MONTH = "strftime(CAST(file_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"
 _DIST_OK = "COALESCE(trip_miles > 0 AND trip_miles < 200, FALSE)"
@@ -80,7 +81,9 @@ LEGACY_TIME_PARSE_FAILURES_SQL = (
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column-by-column comparison of the current and legacy layouts."""
-    return quality.schema_drift_report(spark, trips(spark, tables_dir), legacy_trips(spark, tables_dir))
+    return quality.schema_drift_report(
+        spark, read_table(spark, tables_dir, "trips"), read_table(spark, tables_dir, "legacy_trips")
+    )
 
 
 def _layout_sql(table: str, side: str) -> str:

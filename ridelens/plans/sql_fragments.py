@@ -1,7 +1,6 @@
 """SQL text shared by the reference queries next to each job.
 
-They restate the library's definitions in plain SQL over views named after
-the tables, with sums taken as DECIMAL so they are exact like the library's.
+They restate the library's definitions in plain SQL over views named after the tables.
 """
 
 # A valid trip, in SQL.
@@ -18,13 +17,13 @@ MONTH = "strftime(pickup_datetime, '%Y-%m')"
 
 
 def money_sum(expr: str) -> str:
-    """Exact sum of a cent-valued expression, as DOUBLE."""
-    return f"CAST(SUM(CAST(ROUND(({expr}) * 100) AS BIGINT)) AS DOUBLE) / 100.0"
+    """Sum of an amount of money."""
+    return f"SUM({expr})"
 
 
 def miles_sum(expr: str) -> str:
-    """Exact sum of a distance in thousandths of a mile, as DOUBLE."""
-    return f"CAST(SUM(CAST(ROUND(({expr}) * 1000) AS BIGINT)) AS DOUBLE) / 1000.0"
+    """Sum of a distance."""
+    return f"SUM({expr})"
 
 
 def money_avg(expr: str) -> str:

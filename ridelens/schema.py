@@ -105,8 +105,3 @@ class CleaningRules:
 
 
 DEFAULT_RULES = CleaningRules()
-
-# Fixed-point scales used for exact sums: money is kept in cents, distance in
-# thousandths of a mile, matching the precision the deliveries carry.
-MONEY_SCALE = 2
-DISTANCE_SCALE = 3

@@ -28,8 +28,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Trips in the current layout, read with the declared schema."""
-    return spark.read.schema(TRIP_SCHEMA).parquet(path)
+    """Trips in the current layout with all columns they were delivered with, declared ones first.
+
+    Columns that the layout doesn't declare are kept; a declared one that is absent is an error.
+    """
+    df = spark.read.parquet(path)
+    missing = [c for c in TRIP_COLUMNS if c not in df.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TRIP_SCHEMA.fields]
+    return df.select(*declared, *[c for c in df.columns if c not in TRIP_COLUMNS])
 
 
 def read_legacy_trips(spark: SparkSession, path: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelens.functions.clock import micros_between, plus_micros
 from ridelens.schema import TRIP_SCHEMA
 
 
-
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -23,12 +23,12 @@ def wall_clock_instant(ts: Column) -> Column:
     independent of the session time zone, so no daylight-saving gap or repeat
     can move a row to another window.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
+    return F.timestamp_micros(micros_between(_epoch(), ts))
 
 
 def instant_wall_clock(ts: Column) -> Column:
     """Inverse of :func:`wall_clock_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
+    return plus_micros(_epoch(), F.unix_micros(ts))
 
 
 def trip_file_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -45,10 +45,15 @@ def trip_file_stream(spark: SparkSession, source: str, files_per_trigger: int =
     )
 
 
-def in_span(start: str, end: str) -> Column:
-    """Non-NULL pickup in ``[start, end)`` (wall clock)."""
+def in_span(start: str | None, end: str | None) -> Column:
+    """Non-NULL pickup in ``[start, end)`` (wall clock); a bound that is ``None`` is open."""
     ts = F.col("pickup_datetime")
-    return ts.isNotNull() & (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    inside = ts.isNotNull()
+    if start is not None:
+        inside &= ts >= F.lit(start).cast("timestamp_ntz")
+    if end is not None:
+        inside &= ts < F.lit(end).cast("timestamp_ntz")
+    return inside
 
 
 def batch_log_sink(out_dir: str):

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelens.functions.exact import SumSpec, final_sum, partial_sums
+from ridelens.functions.sums import SumSpec, final_sum, partial_sums
 from ridelens.operators.cleaning import clean_trips, quarantine_trips, with_trip_columns
 from ridelens.operators.metrics import monthly_columns, trip_partials
-from ridelens.schema import CLEAN_TRIP_SCHEMA, MONEY_SCALE, MONTHLY_METRICS_DDL, QUARANTINE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from ridelens.schema import CLEAN_TRIP_SCHEMA, MONTHLY_METRICS_DDL, QUARANTINE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from ridelens.functions.trips import valid_filter
 from ridelens.streaming.common import (
     batch_log_sink,
@@ -32,7 +32,6 @@ from ridelens.streaming.common import (
 )
 
 WATERMARK_DELAY = "62 days"
-SPAN = ("2024-10-01", "2025-05-01")
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -95,16 +94,18 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_dir)
 
 
-def _windowed_counts(stream: DataFrame, duration: str, keys: list[str], with_revenue: bool) -> DataFrame:
+def _windowed_counts(
+    stream: DataFrame, duration: str, keys: list[str], with_revenue: bool, start: str | None, end: str | None
+) -> DataFrame:
     events = (
-        with_trip_columns(stream.filter(valid_filter() & in_span(*SPAN)))
+        with_trip_columns(stream.filter(valid_filter() & in_span(start, end)))
         .withColumn("event_time", wall_clock_instant(F.col("pickup_datetime")))
         .withWatermark("event_time", WATERMARK_DELAY)
     )
     aggs = [F.count(F.lit(1)).alias("trips")]
     if with_revenue:
-        aggs += partial_sums(SumSpec("revenue", F.col("total_revenue"), MONEY_SCALE))
-    values = ["trips"] + (["revenue__fx", "revenue__fl", "revenue__bad", "revenue__n"] if with_revenue else [])
+        aggs += partial_sums(SumSpec("revenue", F.col("total_revenue")))
+    values = ["trips"] + (["revenue__sum", "revenue__n"] if with_revenue else [])
     return events.groupBy(F.window("event_time", duration).alias("w"), *keys).agg(*aggs).select(
         instant_wall_clock(F.col("w.start")).alias("window_start"), *keys, *values
     )
@@ -121,16 +122,21 @@ def windowed_trip_counts(
     files_per_trigger: int = 1,
     available_now: bool = True,
     interval: str = "1 minute",
+    start: str | None = None,
+    end: str | None = None,
 ):
     """Valid trips per tumbling event-time window (and ``keys``), with a 62-day watermark.
 
+    Only pickups from ``start`` up to ``end`` (wall clock, exclusive) count, if given; a clock fault in the
+    far future would otherwise move the watermark past real trips.
+
     Update mode: each micro-batch emits the windows it changed, appended to a
     batch log; state for windows older than the watermark is dropped, so
     state stays bounded by the watermark span.  Read the result with
     :func:`read_windowed_counts`.
     """
     stream = trip_file_stream(spark, source, files_per_trigger)
-    counts = _windowed_counts(stream, duration, list(keys), with_revenue)
+    counts = _windowed_counts(stream, duration, list(keys), with_revenue, start, end)
     query = _trigger(
         counts.writeStream.outputMode("update")
         .foreachBatch(batch_log_sink(out_dir))
@@ -149,12 +155,12 @@ def read_windowed_counts(
     """Final per-window counts (and revenue) from the batch log of :func:`windowed_trip_counts`."""
     value_ddl = "trips bigint"
     if with_revenue:
-        value_ddl += ", revenue__fx bigint, revenue__fl double, revenue__bad int, revenue__n bigint"
+        value_ddl += ", revenue__sum double, revenue__n bigint"
     ddl = "window_start timestamp_ntz" + (f", {key_ddl}" if key_ddl else "") + f", {value_ddl}"
     latest = latest_per_key(spark, out_dir, ["window_start", *keys], ddl)
     cols = [F.col("window_start"), *[F.col(k) for k in keys], F.col("trips").cast("bigint")]
     if with_revenue:
-        cols.append(final_sum("revenue", MONEY_SCALE).alias("total_revenue"))
+        cols.append(final_sum("revenue").alias("total_revenue"))
     return latest.select(cols)
 
 
@@ -166,6 +172,8 @@ def dedup_stream(
     files_per_trigger: int = 1,
     available_now: bool = True,
     interval: str = "1 minute",
+    start: str | None = None,
+    end: str | None = None,
 ):
     """Drop exact repeated rows (every column, NULL equal to NULL) from the delivery stream.
 
@@ -180,7 +188,7 @@ def dedup_stream(
     """
     stream = trip_file_stream(spark, source, files_per_trigger)
     distinct = (
-        stream.filter(in_span(*SPAN))
+        stream.filter(in_span(start, end))
         .withColumn("event_time", wall_clock_instant(F.col("pickup_datetime")))
         .withWatermark("event_time", WATERMARK_DELAY)
         .groupBy("event_time", *TRIP_COLUMNS)
@@ -205,11 +213,6 @@ def read_dedup_stream(spark: SparkSession, out_dir: str) -> DataFrame:
     return log.select(*TRIP_COLUMNS).distinct()
 
 
-def read_parquet_sink(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Committed rows of a file sink with the trip schema."""
-    return spark.read.schema(TRIP_SCHEMA).parquet(out_dir)
-
-
 def running_monthly_metrics(
     spark: SparkSession,
     source: str,

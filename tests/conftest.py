@@ -61,11 +61,17 @@ def duck_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalise(rows) -> list[tuple]:
-    """Rows as comparable tuples (NaN made equal to itself)."""
-    out = []
-    for r in rows:
-        out.append(tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r))
-    return out
+    """Rows as comparable tuples: floats to nine digits, since the order of addition may differ.
+
+    They are first moved off the exact halves, which would round either way.
+    """
+
+    def plain(v):
+        if not isinstance(v, float):
+            return v
+        return "NaN" if math.isnan(v) else float(f"{v * (1 + 1e-12):.9g}")
+
+    return [tuple(plain(v) for v in r) for r in rows]
 
 
 @pytest.fixture

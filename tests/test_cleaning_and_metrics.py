@@ -110,21 +110,6 @@ def test_nan_fare_is_kept_and_makes_revenue_nan(spark):
     assert month["total_tips"] == 2.0
 
 
-def test_exact_sums_do_not_depend_on_partitioning(spark):
-    # made-up cent amounts whose float sum depends on the order of addition
-    values = [(0.1,), (0.2,), (0.3,), (1e9 + 0.01,), (-1e9,), (0.07,)] * 50
-    df = spark.createDataFrame(
-        [(dt.datetime(2025, 1, 1), 1.0, v[0], None) for v in values],
-        "pickup_datetime timestamp_ntz, trip_miles double, base_passenger_fare double, tips double",
-    )
-    results = set()
-    for parts in (1, 3, 7, 16):
-        m = metrics.monthly_metrics(cleaning.with_trip_columns(df.repartition(parts)))
-        results.add(m.select("total_revenue").first()[0])
-    assert len(results) == 1
-    assert results.pop() == round(sum(round(v[0] * 100) for v in values) / 100, 2)
-
-
 def test_revenue_terms_missing_from_a_layout_count_as_zero(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 1, 1), 1.0, 10.0, 2.0)],
                                "pickup_datetime timestamp_ntz, trip_miles double, base_passenger_fare double, tolls double")
@@ -149,24 +134,13 @@ def test_hour_is_from_wall_clock(spark):
     assert row[0] == 23
 
 
-def test_exact_sum_falls_back_to_doubles_for_nan_and_huge_values(spark):
-    from ridelens.functions.exact import exact_avg, exact_sum
-
-    df = spark.createDataFrame(
-        [("nan", 1.0), ("nan", float("nan")), ("huge", 2e15), ("huge", 1.0), ("null", None), ("plain", 0.1), ("plain", 0.2)],
-        "k string, v double",
-    )
-    got = {r.k: (r.s, r.a) for r in df.groupBy("k").agg(exact_sum(F.col("v"), 2).alias("s"), exact_avg(F.col("v"), 2).alias("a")).collect()}
-    assert math.isnan(got["nan"][0]) and math.isnan(got["nan"][1])
-    assert got["huge"] == (2e15 + 1.0, (2e15 + 1.0) / 2)
-    assert got["null"] == (None, None)
-    assert got["plain"] == (0.3, 0.15)
-
-
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.integers(-10**9, 10**9), min_size=1, max_size=80), st.integers(1, 9))
-def test_cent_sums_are_exact_for_any_partitioning(spark, cents, parts):
-    from ridelens.functions.exact import exact_sum
-
-    df = spark.createDataFrame([(c / 100.0,) for c in cents], "v double").repartition(parts)
-    assert df.agg(exact_sum(F.col("v"), 2)).first()[0] == sum(cents) / 100
+def test_sums_take_values_as_they_are(spark):
+    made = [("small", 0.004)] * 1000 + [("huge", 9e14)] * 200 + [("nan", 1.0), ("nan", float("nan")), ("null", None)]
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1), 1.0, v, k) for k, v in made],
+                               "pickup_datetime timestamp_ntz, trip_miles double, base_passenger_fare double, k string")
+    totals = {}
+    for kind in ("small", "huge", "nan", "null"):
+        rows = cleaning.with_trip_columns(df.where(F.col("k") == kind).withColumn("tips", F.lit(None).cast("double")))
+        totals[kind] = metrics.monthly_metrics(rows).first()["total_revenue"]
+    assert math.isclose(totals["small"], 4.0) and math.isclose(totals["huge"], 1.8e17)
+    assert math.isnan(totals["nan"]) and totals["null"] == 0.0

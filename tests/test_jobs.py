@@ -135,6 +135,21 @@ def test_monthly_upsert_reaches_earlier_months_and_is_idempotent(spark, scratch,
     assert after == {"2025-01": 3, "2025-02": 1, "2025-03": 1}
 
 
+def test_monthly_upsert_stopped_before_the_table_was_written(spark, scratch, deliveries, monkeypatch):
+    state, table, ledger = (os.path.join(scratch, n) for n in ("state", "table", "ledger"))
+    incremental.upsert_monthly_metrics(spark, deliveries, state, table, ledger)
+    # a corrected February delivery (made-up) that no longer reaches January
+    shutil.rmtree(os.path.join(deliveries, "trips_2025-02.parquet"))
+    write_deliveries(spark, deliveries, [trip("2025-02-20 10:00:00", 1.5, 9.0, "2025-02")])
+    with monkeypatch.context() as stop:
+        stop.setattr(incremental, "monthly_columns", lambda df: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.upsert_monthly_metrics(spark, deliveries, state, table, ledger, reload=["2025-02"])
+    incremental.upsert_monthly_metrics(spark, deliveries, state, table, ledger, reload=["2025-02"])
+    after = {r.pickup_month: r.trips for r in incremental.read_monthly_table(spark, table).collect()}
+    assert after == {"2025-01": 3, "2025-02": 1, "2025-03": 1}
+
+
 def test_stream_stopped_mid_run_resumes_from_its_checkpoint(spark, scratch, deliveries):
     import time
 
