@@ -45,7 +45,8 @@ def test_cumulative_totals(spark):
     rows = [trip("2025-01-10 10:00:00", 1.0, 0.1, "2025-01"), trip("2025-02-10 10:00:00", 1.0, 0.2, "2025-02"),
             trip(None, 1.0, 99.0, "2025-02")]
     got = [tuple(r) for r in calendar.cumulative_revenue(_clean(spark, rows)).collect()]
-    assert got == [("2025-01", 1, 0.1, 1, 0.1), ("2025-02", 1, 0.2, 2, 0.3)]
+    assert [r[:4] for r in got] == [("2025-01", 1, 0.1, 1), ("2025-02", 1, 0.2, 2)]
+    assert got[0][4] == 0.1 and math.isclose(got[1][4], 0.3)
 
 
 def test_peak_hour_ties_take_the_smallest_hour(spark):
