@@ -142,14 +142,17 @@ def inactive_base_trips(clean: DataFrame, bases: DataFrame) -> DataFrame:
 def unknown_base_trips(trips: DataFrame, bases: DataFrame) -> DataFrame:
     """Normalised base keys named by trips but absent from the registry, with usage facts.
 
-    Two-step aggregation (per raw spelling, then per key) counts the distinct
-    spellings without a distinct aggregate over raw rows.
+    Trips are first counted per raw spelling and file: a hashed count, while the least
+    and greatest of a text would sort all trips.  These few rows are then merged per
+    spelling and per key, which also counts the distinct spellings.
     """
     spellings = (
-        trips.withColumn("base_key", base_key())
+        trips.groupBy("dispatching_base_num", "file_month")
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .withColumn("base_key", base_key())
         .groupBy("base_key", "dispatching_base_num")
         .agg(
-            F.count(F.lit(1)).alias("trips"),
+            F.sum("trips").alias("trips"),
             F.min("file_month").alias("first_file_month"),
             F.max("file_month").alias("last_file_month"),
         )

@@ -18,9 +18,11 @@ def zone_hour_counts(clean: DataFrame) -> DataFrame:
 
 
 def zone_hour_demand_forecast(
-    clean: DataFrame, month_start: str = "2025-04-01", month_end: str = "2025-05-01", weeks: int = 8
+    counts: DataFrame, month_start: str = "2025-04-01", month_end: str = "2025-05-01", weeks: int = 8
 ) -> DataFrame:
-    """Forecast valid pickups per zone and hour of ``[month_start, month_end)`` from earlier weeks.
+    """Forecast pickups per zone and hour of ``[month_start, month_end)`` from earlier weeks.
+
+    ``counts`` are those of :func:`zone_hour_counts`, which are read four times: store them first.
 
     The forecast for a zone, weekday and hour is the mean count of that zone
     at the same weekday and hour over the ``weeks`` whole weeks before
@@ -30,7 +32,6 @@ def zone_hour_demand_forecast(
     ``month_start`` and every hour of the month, generated by exploding the
     hours of each zone row.
     """
-    counts = zone_hour_counts(clean)
     start = F.lit(month_start).cast("date")
     history_start = (dt.date.fromisoformat(month_start) - dt.timedelta(days=7 * weeks)).isoformat()
     history = counts.filter((F.col("pickup_date") >= F.lit(history_start).cast("date")) & (F.col("pickup_date") < start))

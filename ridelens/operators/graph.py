@@ -36,14 +36,17 @@ def pagerank(
     ``work_dir`` (a shared folder), which cuts the lineage and lets a lost
     executor recompute only the last step.  The loop stops when the change
     bounds the remaining error below ``tol``: error <= change * d / (1 - d).
+    ``edges`` are stored first, so that what they derive from is read once.
     """
+    flow_path = os.path.join(work_dir, "flows")
+    edges.write.parquet(flow_path)
+    edges = spark.read.schema(edges.schema).parquet(flow_path)
     edge_path = os.path.join(work_dir, "edges")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     (
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .write.mode("overwrite")
-        .parquet(edge_path)
+        .write.parquet(edge_path)
     )
     node_path = os.path.join(work_dir, "nodes")
     nodes_obs = Observation("pagerank_nodes")
@@ -53,8 +56,7 @@ def pagerank(
         all_nodes.join(sources, "node", "left")
         .select("node", F.coalesce(F.col("is_sink"), F.lit(True)).alias("is_sink"))
         .observe(nodes_obs, F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_sink")).alias("sinks"))
-        .write.mode("overwrite")
-        .parquet(node_path)
+        .write.parquet(node_path)
     )
     n = int(nodes_obs.get["n"])
     if n == 0:
@@ -65,7 +67,7 @@ def pagerank(
     def ranks_at(step: int) -> DataFrame:
         return spark.read.parquet(os.path.join(work_dir, f"rank_{step}"))
 
-    nodes.select("node", F.lit(1.0 / n).alias("r")).write.mode("overwrite").parquet(os.path.join(work_dir, "rank_0"))
+    nodes.select("node", F.lit(1.0 / n).alias("r")).write.parquet(os.path.join(work_dir, "rank_0"))
     sink_mass = int(nodes_obs.get["sinks"]) / n
     step = 0
     while step < max_iter:
@@ -88,8 +90,7 @@ def pagerank(
                 F.sum(F.abs(F.col("r") - F.col("r_prev"))).alias("change"),
             )
             .select("node", "r")
-            .write.mode("overwrite")
-            .parquet(os.path.join(work_dir, f"rank_{step + 1}"))
+            .write.parquet(os.path.join(work_dir, f"rank_{step + 1}"))
         )
         step += 1
         sink_mass = float(obs.get["sink_mass"] or 0.0)

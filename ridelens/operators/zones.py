@@ -269,20 +269,15 @@ def zone_reference_check(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_pair_travel_time(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile trip duration per borough pair and hour of day.
 
-    Durations are first counted per (pickup zone, dropoff zone, hour,
-    duration), a table bounded by zones, hours and distinct whole seconds;
-    the zone lookup joins onto those counts, and the percentiles rank the
-    distinct durations of each borough pair and hour.
+    Trips get their boroughs first, since counts per zone pair and second would
+    hardly be fewer than the trips; the percentiles rank the distinct durations
+    of each borough pair and hour.
     """
-    counts = (
-        clean.filter(F.col("pickup_datetime").isNotNull())
-        .groupBy("PULocationID", "DOLocationID", "pickup_hour", "trip_time")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    joined = join_zone(join_zone(counts, zones, "PULocationID", "pu_"), zones, "DOLocationID", "do_")
+    timed = clean.filter(F.col("pickup_datetime").isNotNull())
+    joined = join_zone(join_zone(timed, zones, "PULocationID", "pu_"), zones, "DOLocationID", "do_")
     weighted = joined.groupBy(
         F.col("pu_borough").alias("pickup_borough"), F.col("do_borough").alias("dropoff_borough"), "pickup_hour", "trip_time"
-    ).agg(F.sum("n").alias("n"))
+    ).agg(F.count(F.lit(1)).alias("n"))
     return (
         nearest_rank_percentiles(
             weighted,
@@ -301,3 +296,52 @@ def zone_pair_travel_time(clean: DataFrame, zones: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("pickup_borough").asc_nulls_first(), F.col("dropoff_borough").asc_nulls_first(), "pickup_hour")
     )
+
+
+# Surcharges: name, the trips' column, the zones' column with its first day, and whether the dropoff zone counts too.
+SURCHARGES = [
+    ("congestion", "congestion_surcharge", "congestion_from", True),
+    ("airport", "airport_fee", "airport_from", False),
+    ("cbd", "cbd_congestion_fee", "cbd_from", True),
+]
+
+
+def surcharge_reconciliation(clean: DataFrame, zone_fees: DataFrame) -> DataFrame:
+    """Per pickup month, licence and surcharge: trips that owed it against trips that paid it.
+
+    A trip owes a surcharge from the day it began in the pickup zone or, but for the
+    airport fee, in the dropoff zone; a trip without pickup time or with unlisted zones
+    owes none.  It paid if the fee is above 0.  ``missing_trips`` owed and did not
+    pay, ``undue_trips`` paid without owing.  The fee table holds one row per
+    zone and joins the trips before they are aggregated, so only sums are shuffled.
+    """
+
+    def first_days(prefix: str) -> DataFrame:
+        days = [F.col(since).alias(f"{prefix}_{since}") for _, _, since, _ in SURCHARGES]
+        return zone_fees.select(F.col("location_id").alias(f"{prefix}_location_id"), *days)
+
+    pu, do = first_days("pu"), first_days("do")
+    trips = clean.join(pu, clean["PULocationID"] == pu["pu_location_id"], "left").join(
+        do, clean["DOLocationID"] == do["do_location_id"], "left"
+    )
+    sums, rows = [], []
+    for name, amount, since, at_dropoff in SURCHARGES:
+        owed = F.coalesce(F.col(f"pu_{since}") <= F.col("pickup_date"), F.lit(False))
+        if at_dropoff:
+            owed = owed | F.coalesce(F.col(f"do_{since}") <= F.col("pickup_date"), F.lit(False))
+        paid = F.coalesce(F.col(amount) > 0, F.lit(False))
+        measures = {
+            "liable_trips": F.count_if(owed),
+            "charged_trips": F.count_if(paid),
+            "missing_trips": F.count_if(owed & ~paid),
+            "undue_trips": F.count_if(paid & ~owed),
+            "total_charged": F.coalesce(F.sum(F.when(paid, F.col(amount))), F.lit(0.0)),
+        }
+        sums += [value.alias(f"{name}_{measure}") for measure, value in measures.items()]
+        rows.append(F.struct(F.lit(name).alias("fee"), *[F.col(f"{name}_{m}").alias(m) for m in measures]))
+    return (
+        trips.groupBy("pickup_month", "hvfhs_license_num")
+        .agg(*sums)
+        .select("pickup_month", "hvfhs_license_num", F.inline(F.array(*rows)))
+        .orderBy(F.col("pickup_month").asc_nulls_first(), "hvfhs_license_num", "fee")
+    )

@@ -172,3 +172,35 @@ def _travel_time_sql() -> str:
 
 
 ZONE_PAIR_TRAVEL_TIME_SQL = _travel_time_sql()
+
+
+def surcharge_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that owed each surcharge against trips that paid it, per month and licence."""
+    return zone_ops.surcharge_reconciliation(clean(spark, tables_dir), read_table(spark, tables_dir, "zone_fees"))
+
+
+def _surcharge_sql() -> str:
+    def one(fee: str, amount: str, since: str, dropoff: str) -> str:
+        owed = f"COALESCE(p.{since} <= c.pickup_date, FALSE){dropoff}"
+        return (
+            f"SELECT c.pickup_month, c.hvfhs_license_num, '{fee}' AS fee, COALESCE({amount}, 0) AS amount, "
+            f"{owed} AS owed FROM clean c LEFT JOIN zone_fees p ON p.location_id = c.PULocationID "
+            "LEFT JOIN zone_fees d ON d.location_id = c.DOLocationID"
+        )
+
+    parts = [
+        one("congestion", "congestion_surcharge", "congestion_from", " OR COALESCE(d.congestion_from <= c.pickup_date, FALSE)"),
+        one("airport", "airport_fee", "airport_from", ""),
+        one("cbd", "cbd_congestion_fee", "cbd_from", " OR COALESCE(d.cbd_from <= c.pickup_date, FALSE)"),
+    ]
+    return (
+        f"WITH {CLEAN_CTE}, f AS ({' UNION ALL '.join(parts)}) SELECT pickup_month, hvfhs_license_num, fee, "
+        "COUNT(*) FILTER (WHERE owed) AS liable_trips, COUNT(*) FILTER (WHERE amount > 0) AS charged_trips, "
+        "COUNT(*) FILTER (WHERE owed AND NOT amount > 0) AS missing_trips, "
+        "COUNT(*) FILTER (WHERE amount > 0 AND NOT owed) AS undue_trips, "
+        "COALESCE(SUM(amount) FILTER (WHERE amount > 0), 0.0) AS total_charged FROM f GROUP BY ALL "
+        "ORDER BY 1 NULLS FIRST, 2, 3"
+    )
+
+
+SURCHARGE_RECONCILIATION_SQL = _surcharge_sql()

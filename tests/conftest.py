@@ -55,7 +55,7 @@ def odd_tables(data_root: str) -> str:
 def duck_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per table of ``tables_dir``."""
     con = duckdb.connect()
-    for name in ("trips", "legacy_trips", "zones", "bases"):
+    for name in ("trips", "legacy_trips", "zones", "bases", "zone_fees"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 

@@ -49,7 +49,7 @@ def test_clusters_separate_different_daily_rhythms(spark):
         rows += [trip(f"2025-01-{d:02d} 08:{m:02d}:00", 1.0, 5.0, "2025-01", PULocationID=zone) for d in range(1, 21) for m in (5, 35)]
     for zone in (7, 8, 9):  # made-up night zones
         rows += [trip(f"2025-01-{d:02d} 23:{m:02d}:00", 1.0, 5.0, "2025-01", PULocationID=zone) for d in range(1, 21) for m in (5, 35)]
-    result = {r.location_id: r for r in models.zone_demand_clusters(clean_rows(spark, rows), k=2).collect()}
+    result = {r.location_id: r for r in models.zone_demand_clusters(models.zone_hour_shares(clean_rows(spark, rows)), k=2).collect()}
     assert {result[z].cluster for z in (1, 2, 3)} != {result[z].cluster for z in (7, 8, 9)}
     assert len({result[z].cluster for z in (1, 2, 3)}) == 1 and len({result[z].cluster for z in (7, 8, 9)}) == 1
     assert result[1].peak_hour == 8 and result[7].peak_hour == 23
