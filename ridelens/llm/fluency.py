@@ -15,11 +15,22 @@ from ridelens.llm.anchors import Rolling, as_words, mixed, text_bytes
 from ridelens.llm.blocks import arrays_of, column_of, in_blocks, runs_of, share_of, table_of, text_size
 from ridelens.llm.mixing import word_count
 
-COUNTS = "part long, block long, size int, grams binary, counts binary"
+ASKED = "part long, block long, size int, grams binary, counts binary"
+TOTALS = "part long, block long, size int, counts binary"
 ADDED = "n_words long, log_score double, fluency double"
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    """Ascending numbers as differences, byte by byte: the high bytes are then mostly 0 and pack well."""
+    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(len(ascending), 8).T
+
+
+def _ascending(steps: np.ndarray) -> np.ndarray:
+    """The numbers behind :func:`_steps`."""
+    return np.cumsum(np.ascontiguousarray(steps.reshape(8, len(steps) // 8).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 class _Words:
     """The word hashes of a block, and its n-grams by last word."""
 
@@ -36,15 +47,37 @@ class _Words:
             h = mixed(h * _STEP + self.words[last - back])
         return last, h
 
+    def asked(self, n: int, shorter: _Known | None) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct n-grams that may recur, in order of hash, and their counts in the block.
+
+        An n-gram can only recur if both its shorter grams do.
+        """
+        last, grams = self.grams(n)
+        if shorter:
+            seen = np.zeros(len(self.words), bool)
+            where, parts_of = self.grams(n - 1)
+            seen[where] = shorter.of(parts_of) > 0
+            grams = grams[seen[last] & seen[last - 1]]
+        ordered = np.sort(grams)
+        start, end = runs_of(ordered)
+        return ordered[start], (end - start).astype(np.int32)
+
+    def known(self, totals: pa.Table, order: int) -> list[_Known]:
+        """Corpus counts of the n-grams of 1 to ``order`` words, from the totals that the block got back."""
+        found: list[_Known] = []
+        totals = totals.sort_by("part")
+        for n in range(1, order + 1):
+            grams, _ = self.asked(n, found[-1] if found else None)
+            own = totals.filter(pa.array(np.equal(totals["size"].to_numpy(), n)))
+            found.append(_Known(grams, column_of(own, "counts", np.int64)))
+        return found
+
 
 class _Known:
-    """Corpus counts of the n-grams of a block that occur at least twice."""
+    """Corpus counts of n-grams in order of hash; 0 for those that occur once."""
 
-    def __init__(self, table: pa.Table, n: int):
-        own = table.filter(pa.array(np.equal(table["size"].to_numpy(), n))) if table.num_rows else table
-        grams, counts = column_of(own, "grams", np.uint64), column_of(own, "counts", np.int64)
-        order = np.argsort(grams)
-        self.grams, self.counts = grams[order], counts[order]
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self.grams, self.counts = grams, counts
 
     def of(self, grams: np.ndarray) -> np.ndarray:
         """Count of every n-gram; 0 where it occurs once."""
@@ -55,56 +88,45 @@ class _Known:
 
 
 def _count(n: int, parts: int):
-    """The block's n-grams with their counts, for n above 1 only those whose shorter grams occur elsewhere too."""
+    """The block's n-grams with their counts, for the ranges of the count table."""
 
-    def count(docs: pa.Table, shorter: pa.Table) -> pa.Table:
+    def count(docs: pa.Table, totals: pa.Table) -> pa.Table:
         if not docs.num_rows:
-            return table_of([], COUNTS)
+            return table_of([], ASKED)
         block = _Words(docs)
-        last, grams = block.grams(n)
-        if n > 1:
-            seen = np.zeros(len(block.words), bool)
-            where, parts_of = block.grams(n - 1)
-            seen[where] = _Known(shorter, n - 1).of(parts_of) > 0
-            grams = grams[seen[last] & seen[last - 1]]
-        ordered = np.sort(grams)
-        start, end = runs_of(ordered)
-        distinct, counts = ordered[start], (end - start).astype(np.int32)
+        distinct, counts = block.asked(n, block.known(totals, n - 1)[-1] if n > 1 else None)
         part = share_of(distinct, parts)
         own = docs["block"][0].as_py()
-        rows = [(int(part[a]), own, n, distinct[a:b], counts[a:b]) for a, b in zip(*runs_of(part))]
-        return table_of(rows, COUNTS)
+        rows = [(int(part[a]), own, n, _steps(distinct[a:b]), counts[a:b]) for a, b in zip(*runs_of(part))]
+        return table_of(rows, ASKED)
 
     return count
 
 
 def _total(table: pa.Table) -> pa.Table:
-    """One range of the count table: sums over all blocks, sent back to the blocks where they are above 1."""
-    each = arrays_of(table, "grams", np.uint64)
+    """One range of the count table: for every block its n-grams' sums over all blocks, in the order it sent them."""
+    each = [_ascending(x) for x in arrays_of(table, "grams", np.uint8)]
     grams, counts = np.concatenate(each), column_of(table, "counts", np.int32)
-    order = np.argsort(grams)
+    order = np.argsort(grams, kind="stable")
     start, _ = runs_of(grams[order])
     distinct, sums = grams[order][start], np.add.reduceat(counts[order].astype(np.int64), start)
-    distinct, sums = distinct[sums > 1], sums[sums > 1]
-    rows = []
-    for part, block, size, own in zip(*(table[c].to_pylist() for c in ("part", "block", "size")), each):
-        at = np.searchsorted(distinct, own)
-        hit = at[distinct[np.minimum(at, len(distinct) - 1)] == own] if len(distinct) else at[:0]
-        rows.append((part, block, size, distinct[hit], sums[hit]))
-    return table_of(rows, COUNTS)
+    sums[sums == 1] = 0
+    back = [sums[np.searchsorted(distinct, own)] for own in each]
+    return table_of(list(zip(*(table[c].to_pylist() for c in ("part", "block", "size")), back)), TOTALS)
 
 
 def _score(order: int, backoff: float, total: int, schema: pa.Schema):
-    def score(docs: pa.Table, known: pa.Table) -> pa.Table:
+    def score(docs: pa.Table, totals: pa.Table) -> pa.Table:
         if not docs.num_rows:
             return schema.empty_table()
         block = _Words(docs)
+        known = block.known(totals, order)
         count = [np.full(len(block.words), float(total))]
         logs = np.zeros(len(block.words))
         for n in range(1, order + 1):
             last, grams = block.grams(n)
             found = np.zeros(len(block.words))
-            found[last] = _Known(known, n).of(grams)
+            found[last] = known[n - 1].of(grams)
             if n == 1:
                 found = np.maximum(found, 1)
                 logs = np.log(found / total)
@@ -133,23 +155,22 @@ def score_fluency(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_b
     sum of natural logarithms) and ``fluency`` (their mean; 0 without words).  NULL texts have no words.
 
     The count table of each n is dealt by hash.  Blocks of documents send their n-grams with local
-    counts, so that a frequent one is one entry for each block, and get the sums back.  An n-gram can only recur if both its
-    shorter grams do, so others aren't sent.
+    counts, so that a frequent one is one entry for each block, and get back the sums alone, in the order sent.  An
+    n-gram can only recur if both its shorter grams do, so others aren't sent.
     """
     total = text_size(docs)
     n_words = docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 1
     kept = [f for f in docs.schema.fields if f.name not in ("block", "n_words", "log_score", "fluency")]
     blocked = docs.select(*[f.name for f in kept], in_blocks(total, block_bytes))
     parts = 1 + total // (4 * block_bytes)
-    known = docs.sparkSession.createDataFrame([], T.StructType.fromDDL(COUNTS))
-    tables = []
+    totals = [docs.sparkSession.createDataFrame([], T.StructType.fromDDL(TOTALS))]
     for n in range(1, order + 1):
-        sent = blocked.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_count(n, parts), COUNTS)
-        known = sent.groupBy("part").applyInArrow(_total, COUNTS)
-        tables.append(known)
+        known = reduce(DataFrame.unionAll, totals).groupBy("block")
+        asked = blocked.groupBy("block").cogroup(known).applyInArrow(_count(n, parts), ASKED)
+        totals.append(asked.groupBy("part").applyInArrow(_total, TOTALS))
     schema = T.StructType(kept + T.StructType.fromDDL(ADDED).fields)
     return (
         blocked.groupBy("block")
-        .cogroup(reduce(DataFrame.unionAll, tables).groupBy("block"))
+        .cogroup(reduce(DataFrame.unionAll, totals).groupBy("block"))
         .applyInArrow(_score(order, backoff, n_words, to_arrow_schema(schema)), schema)
     )
