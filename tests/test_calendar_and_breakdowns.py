@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from hypothesis import HealthCheck, given, settings
@@ -123,3 +124,59 @@ def test_pay_per_hour_counts_only_timed_trips(spark):
             trip("2025-01-10 11:00:00", 1.0, 5.0, "2025-01", driver_pay=12.5, trip_time=0)]  # made-up rows
     row = companies.driver_pay_per_hour(_clean(spark, rows)).first()
     assert (row.trips, row.total_driver_pay, row.driver_hours, row.pay_per_hour) == (1, 30.0, 0.5, 60.0)
+
+
+def test_surcharges_owed_and_paid(spark):
+    day = dt.date(2025, 1, 5)
+    fees = spark.createDataFrame(
+        [(1, day, None, None), (2, None, day, day)], "location_id long, congestion_from date, airport_from date, cbd_from date"
+    )
+    made_up = [
+        trip("2025-01-05 00:00:00", 1.0, 5.0, "2025-01", congestion_surcharge=2.75),  # owes congestion (pickup) and cbd (dropoff)
+        trip("2025-01-04 23:59:59", 1.0, 5.0, "2025-01", congestion_surcharge=0.75, airport_fee=0.0),  # a day too early
+        trip("2025-01-06 10:00:00", 1.0, 5.0, "2025-01", PULocationID=2, DOLocationID=99, airport_fee=2.5, cbd_congestion_fee=1.5),
+        trip(None, 1.0, 5.0, "2025-01", airport_fee=2.5),
+    ]
+    got = [tuple(r) for r in zones.surcharge_reconciliation(_clean(spark, made_up), fees).collect()]
+    assert got == [
+        (None, "HX0201", "airport", 0, 1, 0, 1, 2.5),
+        (None, "HX0201", "cbd", 0, 0, 0, 0, 0.0),
+        (None, "HX0201", "congestion", 0, 0, 0, 0, 0.0),
+        ("2025-01", "HX0201", "airport", 1, 1, 0, 0, 2.5),
+        ("2025-01", "HX0201", "cbd", 2, 1, 1, 0, 1.5),
+        ("2025-01", "HX0201", "congestion", 1, 2, 0, 1, 3.5),
+    ]
+
+
+def test_company_rates_and_shares(spark):
+    # made-up trips of two licences, with a zero request group and a NULL flag
+    rows = [
+        trip("2025-01-10 10:00:00", 2.0, 10.0, "2025-01", driver_pay=6.0, shared_request_flag="Y", shared_match_flag="Y",
+             wav_request_flag="Y", wav_match_flag="N"),
+        trip("2025-01-11 10:00:00", 2.0, 20.0, "2025-01", driver_pay=9.0, shared_request_flag="Y", shared_match_flag="N",
+             wav_request_flag=None, wav_match_flag="Y"),
+        trip("2025-01-11 11:00:00", 1.0, 10.0, "2025-01", hvfhs_license_num="HX0202", shared_request_flag="N", shared_match_flag="Y"),
+    ]
+    clean = _clean(spark, rows)
+    assert [tuple(r)[1:] for r in companies.shared_match_rate(clean).collect()] == [("HX0201", 2, 2, 1, 0.5), ("HX0202", 1, 0, 0, None)]
+    assert [tuple(r)[1:] for r in companies.wav_fulfilment_rate(clean).collect()] == [("HX0201", 1, 0, 0.0, 1), ("HX0202", 0, 0, None, 0)]
+    assert [tuple(r)[1:] for r in companies.driver_pay_share(clean).collect()][0] == ("HX0201", 30.0, 15.0, 0.5, 3.75)
+    assert [tuple(r)[3:] for r in companies.company_market_share(clean).collect()] == [(2 / 3, 0.75), (1 / 3, 0.25)]
+
+
+def test_bases_unknown_to_the_registry(spark):
+    bases = spark.createDataFrame([("D00001", "made-up base", "ACTIVE")], "base_num string, base_name string, status string")
+    rows = [trip("2025-01-10 10:00:00", 1.0, 5.0, month, dispatching_base_num=base) for month, base in [
+        ("2025-02", "D00009"), ("2025-01", "d00009 "), ("2025-03", "D00009"), ("2025-01", "d00001\t")]]
+    got = [r.asDict() for r in companies.unknown_base_trips(trips_frame(spark, rows), bases).collect()]
+    assert got == [{"base_key": "D00009", "trips": 3, "raw_variants": 2, "first_file_month": "2025-01", "last_file_month": "2025-03"}]
+
+
+def test_travel_time_takes_nearest_ranks_per_borough_pair(spark):
+    table = spark.createDataFrame(
+        [(1, "Queens", "a", "Boro Zone"), (2, "Bronx", "b", "Boro Zone"), (3, "Queens", "c", "Boro Zone")],
+        "location_id int, borough string, zone_name string, service_zone string",
+    )
+    rows = [trip("2025-01-10 10:00:00", 1.0, 5.0, "2025-01", PULocationID=zone, trip_time=seconds)
+            for zone, seconds in [(1, 100), (3, 200), (1, 300), (3, 400)]]  # made-up zones of one borough
+    assert [tuple(r) for r in zones.zone_pair_travel_time(_clean(spark, rows), table).collect()] == [("Queens", "Bronx", 10, 4, 200, 400)]
