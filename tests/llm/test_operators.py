@@ -179,6 +179,22 @@ def test_language_of_held_out_sentences(spark):
     assert all(r["lang"] == r["p"]["lang"] and 0 <= r["p"]["score"] <= 1 and r["p"]["rejected"] == (r["lang"] == "und") for r in got)
 
 
+def test_texts_in_no_learned_language_are_rejected(spark):
+    rng = random.Random(4)
+    # Syllables and letters made up for the test.
+    speech = {"xx": ["ka", "lo", "mi", "tu", "en"], "yy": ["ßen", "grü", "ach", "ter", "en"], "zz": ["ção", "nha", "que", "lhe", "en"],
+              "other": ["vor", "sky", "wib", "dja", "en"], "letters": list("abcdefghijklmnopqrstuvwxyz")}
+    say = lambda lang, n: " ".join("".join(rng.choices(speech[lang], k=3)) for _ in range(n))
+    known = spark.createDataFrame([(lang, say(lang, 90)) for lang in ("xx", "yy", "zz") for _ in range(40)], "lang string, text string")
+    model = fit_language_model(known)
+    asked = [(lang, say(lang, n)) for lang in speech for n in (25, 60, 200, 1500) for _ in range(10)]
+    asked += [("mixed", " ".join(say(lang, 5) for _ in range(20) for lang in ("xx", "yy", "zz"))) for _ in range(10)]
+    got = spark.createDataFrame(asked, "lang string, text string").select("lang", predict_language(F.col("text"), model).alias("p")).collect()
+    rejected = Counter(r["lang"] for r in got if r["p"]["rejected"])
+    assert max(rejected[lang] for lang in ("xx", "yy", "zz")) <= 1, rejected
+    assert min(rejected["other"], rejected["letters"]) >= 38 and rejected["mixed"] >= 9, rejected
+
+
 def test_fluency_matches_counts(spark, rows, docs, none):
     texts = {r[0]: plain.BLANK_CUT.findall(r[1] or "") for r in rows}
     count = Counter(tuple(w[i : i + n]) for w in texts.values() for n in (1, 2, 3) for i in range(len(w) - n + 1))
