@@ -49,6 +49,39 @@ def _occurrences(array: Column, value: Column) -> Column:
     return F.size(F.filter(array, lambda x: x == value))
 
 
+def candidates(docs: DataFrame, dealt: DataFrame, items: DataFrame, window: int, slack: int = 0, rarest: int = 3) -> DataFrame:
+    """Starts (``place, start, phrase, item_ids``) where the ``rarest`` words of a window all stand as in the window.
+
+    The postings of these words, moved back by their offsets in the window, are intersected.  Frequencies come from
+    ``docs`` and postings from ``dealt``, the same rows (``place, text``) spread by ``place``.
+    """
+    wanted = phrases(items, window)
+    terms = stored(wanted.select("phrase", "item_ids", F.posexplode("phrase").alias("offset", "term")), "phrases")
+    vocabulary = _broadcast_if_small(terms.select("term").distinct())
+    frequency = _postings(docs, vocabulary).groupBy("term").agg(F.count("*").alias("postings"))
+    lookups = _broadcast_if_small(
+        terms.join(frequency, "term")
+        .groupBy("phrase")
+        .agg(F.array_sort(F.collect_list(F.struct("postings", "term", "offset"))).alias("rare"), F.first("item_ids").alias("item_ids"))
+        .where(F.size("rare") == F.size("phrase"))
+        .select(F.monotonically_increasing_id().alias("phrase_id"), "phrase", "item_ids", F.slice("rare", 1, rarest).alias("rare"))
+    )
+    asked = lookups.select("phrase_id", F.size("phrase").alias("size"), F.size("rare").alias("n"), F.posexplode("rare").alias("nth", "r"))
+    starts = F.col("pos") - F.col("offset") + 1
+    if slack:
+        starts = F.explode(F.sequence(F.col("pos") + 2 - F.col("size") - slack, F.col("pos") + 1))
+    return (
+        _postings(dealt, asked.select("phrase_id", "size", "n", "nth", "r.term", "r.offset"))
+        .select("place", starts.alias("start"), "phrase_id", "n", F.expr("shiftleft(1, nth)").alias("bit"))
+        .where("start > 0")
+        .groupBy("place", "start", "phrase_id", "n")
+        .agg(F.bit_or("bit").alias("bits"))
+        .where("bits = shiftleft(1, n) - 1")
+        .join(lookups.select("phrase_id", "phrase", "item_ids"), "phrase_id")
+        .select("place", "start", "phrase", "item_ids")
+    )
+
+
 def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
     """``docs`` (``doc_id, text``) with every place where a window of ``items`` occurs.
 
@@ -57,32 +90,14 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: i
     and as often as in the window, among ``slack`` words more than it has, at or after ``start``.
 
     The documents are dealt by id once, and each part holds the postings of its own documents.  Each window is
-    looked up by its rarest word only: postings of that word, moved back by its offset in the
-    window, give the candidate starts, and these are held against the document's words.  The
-    frequencies cover all documents.  Texts that are NULL or have no words match nothing; rows
+    looked up by its rarest words, see :func:`candidates`, and what they leave is held against the
+    document's words.  The frequencies cover all documents.  Texts that are NULL or have no words match nothing; rows
     that share a ``doc_id`` are each judged by their own text.
     """
     placed = docs.withColumn("place", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
-    wanted = phrases(items, window)
-    terms = stored(wanted.select("phrase", "item_ids", F.posexplode("phrase").alias("offset", "term")), "phrases")
-    vocabulary = _broadcast_if_small(terms.select("term").distinct())
-    frequency = _postings(placed, vocabulary).groupBy("term").agg(F.count("*").alias("postings"))
-    rarest = (
-        terms.join(frequency, "term")
-        .groupBy("phrase")
-        .agg(F.min(F.struct("postings", "term", "offset")).alias("rare"), F.first("item_ids").alias("item_ids"),
-             F.count("*").alias("found"))
-        .where(F.col("found") == F.size("phrase"))
-        .select("phrase", "item_ids", "rare.term", "rare.offset")
-    )
-    starts = F.col("pos") - F.col("offset") + 1
-    if slack:
-        starts = F.explode(F.sequence(F.col("pos") + 2 - F.size("phrase") - slack, F.col("pos") + 1))
     dealt = placed.repartition("place")
     found = (
-        _postings(dealt, _broadcast_if_small(rarest))
-        .select("place", starts.alias("start"), "phrase", "item_ids")
-        .where("start > 0")
+        candidates(placed, dealt, items, window, slack)
         .groupBy("place")
         .agg(F.collect_set(F.struct("start", "phrase", "item_ids")).alias("candidates"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.block_labeller import MARK, _compose
 from ridelens.llm.components import components
-from ridelens.llm.decontamination import contamination, phrase_matches
+from ridelens.llm.decontamination import candidates, contamination, phrase_matches
 from ridelens.llm.extraction import fit_page_labeller, main_text
 from ridelens.llm.fluency import score_fluency
 from ridelens.llm.language import fit_language_model, predict_language
@@ -145,6 +145,13 @@ def test_contamination_matches_brute_force(spark, docs, rows, none):
     assert contamination(docs, bench.where("false")).where("contaminated").count() == 0
 
 
+def test_one_repeated_word_gives_no_candidates(spark):
+    df = spark.createDataFrame([(1, "rare " * 500 + "big fox"), (2, "big rare fox"), (3, "fox " * 600 + "big " * 600)], "place long, text string")
+    bench = spark.createDataFrame([(7, "big rare fox")], "item_id long, text string")
+    got = candidates(df, df.repartition("place"), bench, window=10).collect()
+    assert [(r["place"], r["start"], r["item_ids"]) for r in got] == [(2, 1, [7])]
+
+
 def test_proximity_match_allows_other_order_and_words_between(spark):
     df = spark.createDataFrame([(1, "x red big old fox y"), (2, "red fox"), (3, "red red big")], "doc_id long, text string")
     bench = spark.createDataFrame([(7, "fox big red")], "item_id long, text string")
