@@ -47,9 +47,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no window of ten words of any benchmark item."""
+    """Documents that hold no window of ten words of any benchmark item.
+
+    Items of fewer words can be common phrases: they drop a document only if they make up more than half of its words.
+    """
     found = contamination(docs, read_table(spark, tables_dir, "benchmark"), window=10)
-    return found.where(~F.col("contaminated")).select(docs.columns)
+    leaked = (F.col("longest_hit") >= 10) | (2 * F.col("n_hit") > F.col("n_words"))
+    return found.where(~leaked).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

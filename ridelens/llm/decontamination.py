@@ -124,7 +124,8 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: i
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` with ``n_words``, ``n_hit`` (words inside any match), ``hit_items`` and ``contaminated``.
+    """``docs`` with ``n_words``, ``n_hit`` (words inside any match), ``longest_hit`` (words of the longest
+    match, 0 without any), ``hit_items`` and ``contaminated``.
 
     See :func:`phrase_matches` for what matches; ``hit_items`` are the distinct ids of the items found.
     """
@@ -135,6 +136,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     return (
         found.withColumn("n_words", F.size("words").cast("long"))
         .withColumn("n_hit", F.size(F.array_distinct(inside)).cast("long"))
+        .withColumn("longest_hit", F.coalesce(F.array_max(F.transform("matches", lambda m: m["length"])), F.lit(0)))
         .withColumn("hit_items", F.array_distinct(F.flatten(F.transform("matches", lambda m: m["item_ids"]))))
         .withColumn("contaminated", F.col("n_hit") > 0)
         .drop("words", "matches")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks
 from ridelens.llm.block_labeller import MARK, _compose
 from ridelens.llm.components import components
 from ridelens.llm.decontamination import candidates, contamination, phrase_matches
@@ -145,6 +146,15 @@ def test_contamination_matches_brute_force(spark, docs, rows, none):
     assert contamination(docs, bench.where("false")).where("contaminated").count() == 0
 
 
+def test_short_benchmark_items_drop_only_documents_made_of_them(spark, scratch):
+    long_item = "one two three four five six seven eight nine ten eleven"
+    bench = spark.createDataFrame([(1, "true or false"), (2, long_item)], "item_id long, text string")
+    bench.write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["whether it is true or false nobody in the town could say", "True or false?", f"{'so ' * 90}{long_item}", "clean", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in drop_benchmark_leaks(spark, df, scratch).collect()) == [0, 3, 4]
+
+
 def test_one_repeated_word_gives_no_candidates(spark):
     df = spark.createDataFrame([(1, "rare " * 500 + "big fox"), (2, "big rare fox"), (3, "fox " * 600 + "big " * 600)], "place long, text string")
     bench = spark.createDataFrame([(7, "big rare fox")], "item_id long, text string")
