@@ -15,6 +15,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as page text.
 SILENT = frozenset("head iframe noscript object script style svg template textarea title".split())
+# Elements that can stand in a head; any other ends it, as its end tag may be left out.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that end an open neighbour of the same kind.
 ITEMS = frozenset("dd dt li option td th tr".split())
 _NAME = re.compile("[a-z]+")
@@ -51,6 +53,10 @@ class _Reader(HTMLParser):
                 del self.open[at:]
                 return
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def _end_paragraph(self, tag: str) -> None:
         """A block ends an open paragraph, and an item the item before it."""
         at = len(self.open) - 1
@@ -66,6 +72,8 @@ class _Reader(HTMLParser):
             self.parts.append(" ")
         if tag not in INLINE:
             self.flush()
+        if tag not in HEAD:
+            self._end_head()
         if tag in VOID:
             return
         if tag == "body":
@@ -85,6 +93,8 @@ class _Reader(HTMLParser):
         self._pop(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         names = self.open[-1][1] if self.open else frozenset()
         if names & SILENT:
             return

@@ -243,3 +243,8 @@ def test_main_text_of_composed_pages(spark):
 def test_blocks_of_broken_markup():
     html = "<head><title>no</title></head><p><b>A&amp;B<br>c<p>d\n e<script>var t='</p>'</script><ul><li>f<li>g</ul><div id='x'>h"
     assert [b.text for b in page_blocks(html)] == ["A&B c", "d e", "f", "g", "h"]
+
+
+@pytest.mark.parametrize("start", ["<p>", "", "<img src='x'>", "<b>", "<noscript><i>no</i></noscript><div>"])
+def test_head_without_end_tag_hides_no_text(start):
+    assert [b.text for b in page_blocks(f"<html><head> <meta x><title>no</title>\n{start}article")] == ["article"]
