@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -30,6 +31,7 @@ COMMENTS = "div.comments section.comments ol.comment div.comment div.replies div
 SHARE = "div.share div.social ul.sharing div.byline div.meta div.toolbar".split()
 
 
+@lru_cache(1 << 14)
 def _hash(text: str, n: int) -> int:
     return zlib.crc32(text.encode("utf-8", "replace")) % n
 
@@ -39,9 +41,8 @@ def features(block: Block) -> np.ndarray:
     x = np.zeros(NAMES + WORDS + MEASURES, np.float32)
     for name in block.names:
         x[_hash(name, NAMES)] = 1
-    words = block.text.split(" ", 40)[:40]
-    for word in words:
-        x[NAMES + _hash(word, WORDS)] += 1 / len(words)
+    words = [_hash(word, WORDS) for word in block.text.split(" ")]
+    x[NAMES : NAMES + WORDS] = np.bincount(words, minlength=WORDS) / len(words)
     size = len(block.text)
     x[-MEASURES:] = (np.log1p(size) / 8, block.linked / size, block.text[-1] in ".!?", size < 40, 1)
     return x

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks
-from ridelens.llm.block_labeller import MARK, _compose
+from ridelens.llm.block_labeller import MARK, _compose, features
 from ridelens.llm.components import components
 from ridelens.llm.decontamination import candidates, contamination, phrase_matches
 from ridelens.llm.extraction import fit_page_labeller, main_text
@@ -248,3 +248,8 @@ def test_blocks_of_broken_markup():
 @pytest.mark.parametrize("start", ["<p>", "", "<img src='x'>", "<b>", "<noscript><i>no</i></noscript><div>"])
 def test_head_without_end_tag_hides_no_text(start):
     assert [b.text for b in page_blocks(f"<html><head> <meta x><title>no</title>\n{start}article")] == ["article"]
+
+
+def test_all_words_of_a_block_count():
+    same, other = (page_blocks("<p>" + "start " * 60 + end * 60)[0] for end in ("start ", "later "))
+    assert np.abs(features(same) - features(other)).max() > 0.4
