@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ridelens.llm.mixing import repetition_plan
 from ridelens.llm.nearest import top_k
 from ridelens.llm.repeats import byte_rule, cut_repeats, word_rule
 from ridelens.llm.similarity import similar_groups
+from ridelens.llm.token_counts import token_counter
 from ridelens.llm.url_rules import host_path_rules, judge_urls
 from ridelens.sources.trips import read_table
 
@@ -113,3 +116,15 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     text = main_text(F.col("html"), fit_page_labeller(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a context of 512 tokens.
+
+    ``tokenizer`` is a file of the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    n_tokens = token_counter(docs, os.path.join(os.environ["TOKENIZER_DIR"], tokenizer))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = docs.select("doc_id", size.alias("n_bytes"), n_tokens("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
