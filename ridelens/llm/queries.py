@@ -17,6 +17,7 @@ from ridelens.llm.repeats import byte_rule, cut_repeats, word_rule
 from ridelens.llm.similarity import similar_groups
 from ridelens.llm.token_counts import token_counter
 from ridelens.llm.url_rules import host_path_rules, judge_urls
+from ridelens.llm.whitening import fit_whitening, whiten
 from ridelens.sources.trips import read_table
 
 # Hosts and path prefixes with the verdict for their urls.
@@ -128,3 +129,20 @@ def token_counts(spark: SparkSession, tables_dir: str, tokenizer: str = "byte_bp
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     counted = docs.select("doc_id", size.alias("n_bytes"), n_tokens("text").alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the 32 leading components of all vectors, each scaled to variance 1."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, components=32, scale=64, shift=1_000_000)
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    rows = vectors.select("vec_id", whiten(F.col("embedding"), model).alias("w"))
+    return rows.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        shares[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
