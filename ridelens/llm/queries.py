@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridelens.llm.decontamination import contamination
 from ridelens.llm.extraction import fit_page_labeller, main_text
 from ridelens.llm.fluency import score_fluency
+from ridelens.llm.hard_negatives import hard_negatives
 from ridelens.llm.language import fit_language_model, predict_language
 from ridelens.llm.mixing import repetition_plan
 from ridelens.llm.nearest import top_k
@@ -146,3 +147,10 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         shares[F.col("at")].alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
     )
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, after the label of every seventh was made wrong on purpose."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", label.alias("label"))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
