@@ -17,6 +17,7 @@ from ridelens.functions.trips import (
     pickup_hour,
     pickup_month,
     pickup_timestamp,
+    read_time_text,
     reject_reason,
     total_revenue,
     valid_filter,
@@ -37,6 +38,7 @@ __all__ = [
     "pickup_hour",
     "pickup_month",
     "pickup_timestamp",
+    "read_time_text",
     "reject_reason",
     "total_revenue",
     "valid_filter",

@@ -30,6 +30,16 @@ def merge_partials(name: str) -> list[Column]:
     return [F.sum(f"{name}__sum").alias(f"{name}__sum"), F.sum(f"{name}__n").alias(f"{name}__n")]
 
 
+def merge_in_order(total: str, order: str) -> Column:
+    """Sum of the stored sums ``total``, always added in the order of ``order``.
+
+    For a few rows per group: the same stored sums then give the same digits at every run.
+    """
+    parts = F.array_sort(F.collect_list(F.when(F.col(total).isNotNull(), F.struct(order, total))))
+    added = F.aggregate(F.transform(parts, lambda x: x[total]), F.lit(0.0), lambda a, x: a + x)
+    return F.when(F.count(total) > 0, added).alias(total)
+
+
 def final_sum(name: str) -> Column:
     """Sum from a partial state; NULL when no value was present."""
     return F.col(f"{name}__sum")

@@ -72,13 +72,21 @@ def parse_time_text(text: Column) -> Column:
     return F.when(shaped, F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
 
 
+def read_time_text(text: Column) -> Column:
+    """Wall-clock timestamp of any readable text that begins with a date; a date alone is midnight.
+
+    Fractions of a second are kept to the microsecond.  Unreadable texts become NULL.
+    """
+    return F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), text.try_cast("timestamp_ntz"))
+
+
 def pickup_timestamp(data_type: T.DataType) -> Column:
     """``pickup_datetime`` as a zone-less timestamp, whatever type it was delivered as."""
     col = F.col("pickup_datetime")
     if isinstance(data_type, T.TimestampNTZType):
         return col
     if isinstance(data_type, T.StringType):
-        return parse_time_text(col)
+        return read_time_text(col)
     return col.try_cast("timestamp_ntz")
 
 

@@ -216,6 +216,7 @@ def wait_time_percentiles(clean: DataFrame) -> DataFrame:
         ["pickup_month", "hvfhs_license_num"],
         "wait_s",
         {"median_wait_s": 0.5, "p90_wait_s": 0.9},
+        step=60,
         mean_name="mean_wait_s",
     ).select(
         "pickup_month",

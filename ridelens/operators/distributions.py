@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def nearest_rank_percentiles(
     df: DataFrame,
     keys: list[str],
     value: str,
     percentiles: dict[str, float],
+    step: float,
     mean_name: str | None = None,
     max_name: str | None = None,
     weight: str | None = None,
@@ -20,32 +23,48 @@ def nearest_rank_percentiles(
 
     The p-th percentile of n values is the smallest v with at least
     ceil(p * n) values at or below v.  Rows are first collapsed to (group,
-    value) counts, so a group's sort covers its distinct values, not its rows;
-    a cumulative count over that sorted list then locates each rank.  Also
+    value) counts.  Counts per range of ``step`` values then tell which range holds each rank, and
+    only the values of these ranges are sorted, each range by itself; a group as a whole never is.  Also
     returns ``trips`` (the group size) and, when named, the mean and the
     maximum of the values (NaN, if present, is the maximum).  With
     ``weight``, each input row stands for that many values (rows already
     counted upstream).
     """
     multiplicity = F.sum(weight) if weight else F.count(F.lit(1))
-    counts = df.groupBy(*keys, value).agg(multiplicity.alias("_n"))
+    v = F.col(value)
+    above_all = F.lit((1 << 63) - 1)
+    counts = (
+        df.groupBy(*keys, value)
+        .agg(multiplicity.alias("_n"))
+        .withColumn("_range", F.when(F.isnan(v.cast("double")), above_all).otherwise(F.floor(v / F.lit(step))))
+    )
     group = Window.partitionBy(*keys)
-    upto = group.orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        *keys,
-        value,
-        "_n",
-        F.sum("_n").over(upto).alias("_cum"),
-        F.sum("_n").over(group).alias("_total"),
+    lower = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        counts.groupBy(*keys, "_range")
+        .agg(F.sum("_n").alias("_n"), F.sum(v * F.col("_n")).alias("_sum"), F.max(v).alias("_max"))
+        .select(
+            *[F.col(k).alias(f"_of_{k}") for k in keys],
+            F.col("_range").alias("_in"),
+            "_n",
+            F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_before"),
+            F.sum("_n").over(group).alias("_total"),
+            F.sum("_sum").over(group).alias("_sum"),
+            F.max("_max").over(group).alias("_max"),
+        )
     )
+    rank = {name: F.ceil(F.col("_total") * F.lit(p)) for name, p in percentiles.items()}
+    holds = [(F.col("_before") < r) & (F.col("_before") + F.col("_n") >= r) for r in rank.values()]
+    ranges = ranges.where(reduce(or_, holds)).drop("_n")
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys] + [F.col("_range").eqNullSafe(F.col("_in"))]
+    upto = Window.partitionBy(*keys, "_range").orderBy(v.asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.join(ranges, reduce(and_, same)).withColumn("_upto", F.col("_before") + F.sum("_n").over(upto))
     aggs = [F.first("_total").cast("bigint").alias("trips")]
-    for name, p in percentiles.items():
-        target = F.ceil(F.col("_total") * F.lit(p))
-        aggs.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
+    aggs += [F.min(F.when(F.col("_upto") >= r, v)).alias(name) for name, r in rank.items()]
     if mean_name:
-        aggs.append((F.sum(F.col(value) * F.col("_n")) / F.sum("_n")).alias(mean_name))
+        aggs.append((F.first("_sum") / F.first("_total")).alias(mean_name))
     if max_name:
-        aggs.append(F.max(value).alias(max_name))
+        aggs.append(F.first("_max").alias(max_name))
     return ranked.groupBy(*keys).agg(*aggs)
 
 
@@ -56,6 +75,7 @@ def fare_percentiles_exact(clean: DataFrame) -> DataFrame:
         ["pickup_month"],
         "base_passenger_fare",
         {"median_fare": 0.5, "p95_fare": 0.95},
+        step=1,
         max_name="max_fare",
     ).orderBy(F.col("pickup_month").asc_nulls_first())
 
@@ -74,12 +94,6 @@ def distinct_zone_pairs(clean: DataFrame) -> DataFrame:
     )
 
 
-def stable_avg(expr: F.Column, scale: int = 12) -> F.Column:
-    """Mean of a ratio, summed as integers in units of 10**-scale so row order cannot change it."""
-    units = F.sum(F.round(expr * F.lit(float(10**scale))).cast("decimal(38,0)")).cast("double")
-    return F.try_divide(units / F.lit(float(10**scale)), F.count(expr).cast("double"))
-
-
 def tip_rate_by_hour(clean: DataFrame) -> DataFrame:
     """Per hour: trips, tipped trips, tip rate, mean tip when tipped, mean tip as share of fare."""
     rows = clean.filter(F.col("pickup_datetime").isNotNull() & F.col("tips").isNotNull())
@@ -90,7 +104,7 @@ def tip_rate_by_hour(clean: DataFrame) -> DataFrame:
             F.count(F.lit(1)).cast("bigint").alias("trips"),
             F.count_if(tipped).cast("bigint").alias("tipped_trips"),
             F.avg(F.when(tipped, F.col("tips"))).alias("avg_tip_when_tipped"),
-            stable_avg(F.when(tipped, F.col("tips") / F.col("base_passenger_fare"))).alias("avg_tip_pct"),
+            F.avg(F.when(tipped, F.col("tips") / F.col("base_passenger_fare"))).alias("avg_tip_pct"),
         )
         .select(
             F.col("pickup_hour").cast("int"),

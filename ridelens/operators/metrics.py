@@ -2,9 +2,8 @@
 
 Every metric is a hash aggregate with map-side partial aggregation, so a
 month or hour holding a large share of all trips never lands on one task as
-raw rows.  Money and distance are summed exactly (see
-``ridelens.functions.sums``), which also lets stored partial aggregates be
-merged without drift.
+raw rows.  Sums are plain doubles with mergeable partial states (see
+``ridelens.functions.sums``); their last digits depend on the order of addition.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.sums import SumSpec, final_avg, final_sum, merge_partials, partial_sums
+from ridelens.functions.sums import SumSpec, final_avg, final_sum, merge_in_order, merge_partials, partial_sums
 from ridelens.functions.trips import is_valid
 from ridelens.schema import DEFAULT_RULES, CleaningRules
 
@@ -32,11 +31,12 @@ def trip_partials(keys: list[str]) -> tuple[list[str], list[Column]]:
     return keys, aggs
 
 
-def merge_trip_partials() -> list[Column]:
-    """Expressions that merge stored partial trip aggregates."""
+def merge_trip_partials(order: str | None = None) -> list[Column]:
+    """Expressions that merge stored partial trip aggregates; with ``order``, sums are added in its order."""
     aggs: list[Column] = [F.sum("trips").alias("trips")]
     for name, _ in TRIP_MEASURES:
-        aggs += merge_partials(name)
+        total, count = merge_partials(name)
+        aggs += [merge_in_order(f"{name}__sum", order) if order else total, count]
     return aggs
 
 
@@ -121,8 +121,7 @@ def hour_profile(hourly: DataFrame) -> DataFrame:
 def grand_totals(monthly: DataFrame) -> DataFrame:
     """Total revenue and trips summed over monthly rows; 0, not NULL, when there are none.
 
-    The monthly totals are whole cents, so summing them exactly reproduces the
-    overall summary's revenue to the last digit.
+    They agree with the overall summary within float rounding.
     """
     return monthly.agg(
         F.coalesce(F.sum(F.col("total_revenue")), F.lit(0.0)).alias("total_revenue"),

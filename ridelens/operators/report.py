@@ -31,8 +31,8 @@ def one_decimal(x: Column) -> Column:
 
 
 def money_label(x: Column) -> Column:
-    """``$1,234.56`` style label."""
-    return F.concat(F.lit("$"), F.format_number(x, 2))
+    """``$1,234.56`` style label; ``$nan`` for NaN."""
+    return F.concat(F.lit("$"), F.when(F.isnan(x), F.lit("nan")).otherwise(F.format_number(x, 2)))
 
 
 def count_label(x: Column) -> Column:
@@ -82,7 +82,27 @@ def build_report(
     out: dict[str, DataFrame] = {}
     if monthly is not None:
         out["monthly"] = monthly_report(monthly, unit, suffix)
-        out["grand_totals"] = grand_totals(monthly)
+        out["grand_totals"] = grand_totals_labelled(monthly)
     if hourly is not None:
         out["hour_profile"] = hour_profile(hourly)
     return out
+
+
+def combined_run_report(stored: DataFrame) -> DataFrame:
+    """One row per stored monthly row of several runs, then one with the totals over all, each with printable labels.
+
+    ``stored`` has ``pickup_month``, ``trips``, ``total_revenue`` and ``total_tips``; sums skip NULL.  A month that two runs stored
+    keeps both rows.  Without stored rows there is no total either.
+    """
+    measures = ["trips", "total_revenue", "total_tips"]
+    months = stored.select(F.lit("month").alias("section"), "pickup_month", *measures)
+    total = (
+        stored.agg(F.count(F.lit(1)).alias("stored_rows"), *[F.sum(m).alias(m) for m in measures])
+        .where("stored_rows > 0")
+        .select(F.lit("total").alias("section"), F.lit(None).cast("string").alias("pickup_month"), *measures)
+    )
+    return (
+        months.unionByName(total)
+        .withColumns({"trips_label": count_label(F.col("trips")), "revenue_label": money_label(F.col("total_revenue"))})
+        .orderBy("section", F.col("pickup_month").asc_nulls_first())
+    )

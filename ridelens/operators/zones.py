@@ -3,8 +3,7 @@
 Trips are first aggregated by zone id (partial aggregation keeps a hot zone,
 such as a busy airport, from concentrating raw rows on one task); only that
 aggregate, at most months x zones rows, meets the zone lookup, which the
-planner broadcasts from its size estimate.  Exact partial sums make the second
-aggregation by borough exact.
+planner broadcasts from its size estimate.  Partial sums are then merged by borough.
 """
 
 from __future__ import annotations
@@ -284,6 +283,7 @@ def zone_pair_travel_time(clean: DataFrame, zones: DataFrame) -> DataFrame:
             ["pickup_borough", "dropoff_borough", "pickup_hour"],
             "trip_time",
             {"median_trip_time": 0.5, "p90_trip_time": 0.9},
+            step=60,
             weight="n",
         )
         .select(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.functions.trips import distance_ok, fare_ok, total_revenue as revenue_expr
-from ridelens.operators import cleaning, metrics
+from ridelens.operators import cleaning, metrics, versions
 from ridelens.plans.sql_fragments import CLEAN_CTE, REVENUE, VALID, miles_avg, miles_sum, money_avg, money_sum
 from ridelens.schema import TRIP_COLUMNS
 from ridelens.session import fresh_work_dir
@@ -216,3 +216,8 @@ def total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TOTAL_REVENUE_SQL = f"SELECT {', '.join(TRIP_COLUMNS)}, {REVENUE} AS total_revenue FROM trips"
+
+
+def trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip row with a stable identifier, and exact repeats numbered."""
+    return versions.with_row_keys(trips(spark, tables_dir))

@@ -49,8 +49,7 @@ TIP_RATE_BY_HOUR_SQL = (
     "SELECT pickup_hour, COUNT(*) AS trips, COUNT(*) FILTER (WHERE tipped) AS tipped_trips, "
     "COUNT(*) FILTER (WHERE tipped) / COUNT(*) AS tip_rate, "
     f"{money_avg('CASE WHEN tipped THEN tips END')} AS avg_tip_when_tipped, "
-    "CAST(SUM(CAST(ROUND(CASE WHEN tipped THEN tips / base_passenger_fare END * 1e12) AS DECIMAL(38,0))) AS DOUBLE) "
-    "/ 1e12 / COUNT(CASE WHEN tipped THEN 1 END) AS avg_tip_pct FROM t GROUP BY ALL ORDER BY 1"
+    "AVG(CASE WHEN tipped THEN tips / base_passenger_fare END) AS avg_tip_pct FROM t GROUP BY ALL ORDER BY 1"
 )
 
 

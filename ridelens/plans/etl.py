@@ -17,7 +17,7 @@ from ridelens.operators.report import build_report
 from ridelens.schema import CLEAN_TRIP_SCHEMA, DEFAULT_RULES, TRIP_SCHEMA, CleaningRules
 from ridelens.sinks.files import write_cleaned_partitioned, write_csv, write_parquet, write_summary_json
 from ridelens.sources.aggregates import read_hourly_csv, read_monthly_csv
-from ridelens.sources.trips import DEFAULT_MONTH_PATTERN, scan_months
+from ridelens.sources.trips import DEFAULT_MONTH_PATTERN, scan_mixed_layouts, scan_months
 
 
 @dataclass(frozen=True)
@@ -119,6 +119,24 @@ def run_pipeline(
     )
 
 
+def clean_mixed_deliveries(
+    spark: SparkSession,
+    raw_dir: str,
+    cleaned_dir: str,
+    months: Iterable[str] | None = None,
+    pattern: str = DEFAULT_MONTH_PATTERN,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Clean monthly files with drifting layouts and store the trips by pickup month, replacing an earlier output.
+
+    See :func:`~ridelens.sources.trips.scan_mixed_layouts` for how layouts are matched.  Returns the stored trips: every
+    delivered column, then the derived ones.
+    """
+    cleaned = clean_trips(scan_mixed_layouts(spark, raw_dir, months, pattern), rules)
+    write_cleaned_partitioned(cleaned, cleaned_dir)
+    return spark.read.schema(cleaned.schema).parquet(cleaned_dir).select(cleaned.columns)
+
+
 def stored_report(spark: SparkSession, warehouse_dir: str, unit: float = 1e6, suffix: str = "M") -> dict[str, DataFrame]:
     """The report tables built from the CSV aggregates the ETL job stored under ``warehouse_dir``."""
     layout = EtlLayout(warehouse_dir)

@@ -16,7 +16,6 @@ folder, and the redo overwrites the delivery's folder again.
 from __future__ import annotations
 
 import os
-import re
 import time
 from collections.abc import Iterable
 
@@ -27,40 +26,39 @@ from pyspark.sql import functions as F
 from ridelens.operators.cleaning import clean_trips
 from ridelens.operators.metrics import merge_trip_partials, monthly_columns, partial_trip_aggregate
 from ridelens.schema import CLEAN_TRIP_SCHEMA, MONTHLY_METRICS_DDL, TRIP_SCHEMA
+from ridelens.sources.files import deliveries
 from ridelens.sources.trips import DEFAULT_MONTH_PATTERN, scan_months
 
 LEDGER_DDL = "file_month string, job string, status string, rows bigint, seq bigint"
 
 
 def discover_months(spark: SparkSession, raw_dir: str, pattern: str = DEFAULT_MONTH_PATTERN) -> list[str]:
-    """Months of the delivery files present in ``raw_dir``, ascending (from Spark's file listing)."""
-    glob = os.path.join(raw_dir, pattern.format(month="*"))
+    """Months of the delivery files present in ``raw_dir``, ascending."""
+    return sorted(deliveries(spark, raw_dir, pattern))
+
+
+def delivery_states(spark: SparkSession, ledger_dir: str, job: str) -> dict[str, str]:
+    """Each delivery's latest status in the ledger for ``job``."""
     try:
-        files = spark.read.format("binaryFile").load(glob).inputFiles()
+        ledger = spark.read.schema(LEDGER_DDL).parquet(ledger_dir)
+        latest = ledger.filter(F.col("job") == job).groupBy("file_month").agg(F.max_by("status", "seq").alias("status"))
+        return {r["file_month"]: r["status"] for r in latest.collect()}
     except AnalysisException:
-        return []
-    regex = re.compile(re.escape(pattern).replace(re.escape("{month}"), r"(\d{4}-\d{2})"))
-    return sorted({m.group(1) for f in files for m in [regex.search(f)] if m})
+        return {}
 
 
 def committed_deliveries(spark: SparkSession, ledger_dir: str, job: str) -> set[str]:
     """Deliveries whose latest ledger entry for ``job`` is ``committed``."""
-    try:
-        ledger = spark.read.schema(LEDGER_DDL).parquet(ledger_dir)
-        latest = (
-            ledger.filter(F.col("job") == job)
-            .groupBy("file_month")
-            .agg(F.max_by("status", "seq").alias("status"))
-            .filter(F.col("status") == "committed")
-        )
-        return {r[0] for r in latest.collect()}
-    except AnalysisException:
-        return set()
+    return {month for month, status in delivery_states(spark, ledger_dir, job).items() if status == "committed"}
 
 
-def _record(spark: SparkSession, ledger_dir: str, job: str, month: str, status: str, rows: int | None = None) -> None:
-    entry = spark.createDataFrame([(month, job, status, rows, time.time_ns() // 1000)], LEDGER_DDL)
-    entry.coalesce(1).write.mode("append").parquet(ledger_dir)
+def record_states(
+    spark: SparkSession, ledger_dir: str, job: str, months: list[str], status: str, rows: int | None = None
+) -> None:
+    """Append one ledger entry for each of ``months``, all in one file."""
+    entries = [(month, job, status, rows, time.time_ns() // 1000) for month in months]
+    if entries:
+        spark.createDataFrame(entries, LEDGER_DDL).coalesce(1).write.mode("append").parquet(ledger_dir)
 
 
 def delivery_folder(root: str, month: str) -> str:
@@ -101,9 +99,9 @@ def incremental_load(
     for month in todo:
         if month in done and month not in forced:
             continue
-        _record(spark, ledger_dir, "cleaned_store", month, "started")
+        record_states(spark, ledger_dir, "cleaned_store", [month], "started")
         rows = load_delivery(spark, raw_dir, store_dir, month, pattern)
-        _record(spark, ledger_dir, "cleaned_store", month, "committed", rows)
+        record_states(spark, ledger_dir, "cleaned_store", [month], "committed", rows)
         loaded.append(month)
     return loaded
 
@@ -127,7 +125,7 @@ def apply_delivery(
     1. The delivery's partial aggregate per pickup month replaces its
        own folder of the state (applying it twice writes the same state).
     2. The table is compared with the state of all deliveries, and only the partitions of months
-       that differ are overwritten.  A stop between the two steps loses nothing: the
+       that differ are overwritten.  Deliveries are added in their order, so months that this one doesn't reach keep every digit.  A stop between the two steps loses nothing: the
        next run compares again.  A month left without trips keeps a row with 0 trips, which readers skip.
     """
     raw = scan_months(spark, raw_dir, [month], pattern, schema=TRIP_SCHEMA)
@@ -139,7 +137,7 @@ def apply_delivery(
         .parquet(delivery_folder(state_dir, month))
     )
     state = spark.read.schema(STATE_DDL).parquet(state_dir)
-    current = monthly_columns(state.groupBy("pickup_month").agg(*merge_trip_partials()))
+    current = monthly_columns(state.groupBy("pickup_month").agg(*merge_trip_partials("file_month")))
     if _exists(spark, table_dir):
         held = spark.read.schema(MONTHLY_METRICS_DDL).parquet(table_dir).select(current.columns)
         gone = held.where("trips > 0").join(
@@ -184,9 +182,9 @@ def upsert_monthly_metrics(
     for month in todo:
         if month in done and month not in forced:
             continue
-        _record(spark, ledger_dir, "monthly_metrics", month, "started")
+        record_states(spark, ledger_dir, "monthly_metrics", [month], "started")
         apply_delivery(spark, raw_dir, state_dir, table_dir, month, pattern)
-        _record(spark, ledger_dir, "monthly_metrics", month, "committed")
+        record_states(spark, ledger_dir, "monthly_metrics", [month], "committed")
         applied.append(month)
     return applied
 

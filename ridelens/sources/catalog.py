@@ -2,23 +2,22 @@
 
 Spark's own readers either fail the whole job on a corrupt file or skip it
 silently, and they drop zero-row files from per-file groupings.  The catalog
-therefore lists the folder with Spark, spreads the file paths over tasks and
+therefore lists the folder itself, spreads the file paths over tasks and
 reads only each file's footer on the executors with pyarrow, turning a read
 error into a row instead of a failure.
 """
 
 from __future__ import annotations
 
-import os
-import posixpath
 from collections.abc import Iterator
 from urllib.parse import unquote, urlparse
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.sources.files import data_files, list_folder
+
 INSPECTION_DDL = (
     "file_name string, path string, n_columns int, n_rows bigint, error string, "
     "columns array<struct<column_name:string,data_type:string>>"
@@ -103,38 +102,17 @@ def _inspect_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _local_path(uri: str) -> str:
-    parsed = urlparse(uri)
-    return posixpath.normpath(unquote(parsed.path)) if parsed.scheme else os.path.abspath(uri)
-
-
 def list_parquet_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[tuple[str, str]]:
     """``(entry, uri)`` for every Parquet file of the entries directly in ``folder`` named ``*suffix``.
 
-    An entry is a file, or a folder written as one dataset (its part files
-    are listed under the entry's name).  The listing is Spark's (so any
-    Hadoop file system works), keeps zero-byte files and skips hidden and
-    marker files; other subfolders are left out.  An absent or empty folder
-    gives an empty list.
+    An entry is a file, also one that Spark's readers would hide, or a folder written as one dataset (its part files
+    are listed under the entry's name).  Other subfolders are left out.  An absent or empty folder gives an empty list.
     """
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", f"*{suffix}")
-            .option("recursiveFileLookup", "true")
-            .load(folder)
-            .inputFiles()
-        )
-    except AnalysisException:
-        return []
-    parent = _local_path(folder)
     found = []
-    for uri in files:
-        relative = posixpath.relpath(_local_path(uri), parent)
-        entry = relative.split("/", 1)[0]
-        if not relative.startswith("..") and entry.endswith(suffix):
-            found.append((entry, uri))
-    return sorted(found)
+    for entry in list_folder(spark, folder):
+        if entry.name.endswith(suffix):
+            found += [(entry.name, f.uri) for f in (data_files(spark, entry.uri) if entry.is_folder else [entry])]
+    return found
 
 
 def inspect_folder(spark: SparkSession, folder: str) -> DataFrame:

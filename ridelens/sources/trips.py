@@ -6,16 +6,20 @@ import os
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelens.functions.trips import parse_time_text
-from ridelens.schema import LEGACY_TRIP_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from ridelens.functions.trips import parse_time_text, read_time_text
+from ridelens.schema import LEGACY_TRIP_SCHEMA, REVENUE_TERMS, TRIP_COLUMNS, TRIP_SCHEMA
+from ridelens.sources.files import deliveries
 
 # File name of one monthly delivery in a raw folder; ``{month}`` is ``yyyy-MM``.
 DEFAULT_MONTH_PATTERN = "trips_{month}.parquet"
 
+# What cleaning needs; each must be in at least one of the files read.
+REQUIRED_COLUMNS = ("pickup_datetime", "trip_miles", *REVENUE_TERMS)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder holding one ``<name>.parquet`` per table."""
@@ -127,3 +131,46 @@ def union_parts(parts: list[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part, allowMissingColumns=True)
     return out
+
+
+def scan_mixed_layouts(
+    spark: SparkSession, raw_dir: str, months: Iterable[str] | None = None, pattern: str = DEFAULT_MONTH_PATTERN
+) -> DataFrame:
+    """Monthly deliveries whose layouts drift, as one table: the declared trip columns, then all others.
+
+    Spark can't merge files in which a column changes its type.  So deliveries are grouped by their physical schema,
+    every group is one scan with its own casts, and the groups are united by column name; a column that a file lacks is NULL
+    there.  Declared columns get their declared type, with unreadable values NULL; time texts may be any that
+    :func:`~ridelens.functions.trips.read_time_text` reads.  Other columns that change their type become text.
+
+    Raises ``FileNotFoundError`` without deliveries, ``ValueError`` if all lack a column of ``REQUIRED_COLUMNS``.
+    """
+    found = deliveries(spark, raw_dir, pattern)
+    wanted = sorted(found) if months is None else [m for m in sorted(set(months)) if m in found]
+    if not wanted:
+        raise FileNotFoundError(f"none of the requested monthly files exists: {os.path.join(raw_dir, pattern)}")
+    layouts: dict[str, tuple[T.StructType, list[str]]] = {}
+    for month in wanted:
+        schema = spark.read.parquet(found[month]).schema
+        layouts.setdefault(schema.json(), (schema, []))[1].append(found[month])
+
+    types: dict[str, set[str]] = {}
+    for schema, _ in layouts.values():
+        for field in schema:
+            types.setdefault(field.name, set()).add(field.dataType.simpleString())
+    missing = [c for c in REQUIRED_COLUMNS if c not in types]
+    if missing:
+        raise ValueError(f"no file in {raw_dir} has the columns {', '.join(missing)}")
+
+    def column(field: T.StructField) -> Column:
+        col = F.col(f"`{field.name}`")
+        if field.name in TRIP_COLUMNS:
+            to = TRIP_SCHEMA[field.name].dataType
+            text_time = isinstance(to, T.TimestampNTZType) and isinstance(field.dataType, T.StringType)
+            col = read_time_text(col) if text_time else col.try_cast(to)
+        elif len(types[field.name]) > 1:
+            col = col.cast("string")
+        return col.alias(field.name)
+
+    parts = [spark.read.schema(schema).parquet(*paths).select(*map(column, schema)) for schema, paths in layouts.values()]
+    return union_parts([spark.createDataFrame([], TRIP_SCHEMA), *parts])

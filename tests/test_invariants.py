@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelens.operators import metrics
 from ridelens.plans import core
 from ridelens.plans.etl import EtlLayout, read_cleaned, run_pipeline
+from tests.conftest import normalise
 from tests.files import write_deliveries
 
 
@@ -22,18 +24,18 @@ def test_trip_counts_and_revenue_agree_across_metrics(spark, small_tables):
     assert monthly.agg(F.sum("trips")).first()[0] == n
     assert hourly.agg(F.sum("trips")).first()[0] == n
     assert summary.total_trips == n == totals.total_trips
-    assert summary.total_revenue == totals.total_revenue
+    assert summary.total_revenue == pytest.approx(totals.total_revenue, rel=1e-12)
     assert core.clean_trips(spark, small_tables).count() + core.quarantine_invalid_trips(spark, small_tables).count() == (
         counts.raw_rows
     )
 
 
-def test_monthly_metrics_from_any_partial_grain_are_identical(spark, small_tables):
+def test_monthly_metrics_from_any_partial_grain_agree(spark, small_tables):
     clean = core.clean(spark, small_tables)
     direct = metrics.monthly_metrics(clean).collect()
     via_hours = metrics.monthly_from_partials(metrics.partial_trip_aggregate(clean, ["pickup_month", "pickup_hour"]))
     via_zones = metrics.monthly_from_partials(metrics.partial_trip_aggregate(clean, ["pickup_month", "PULocationID"]))
-    assert via_hours.collect() == direct == via_zones.collect()
+    assert normalise(via_hours.collect()) == normalise(direct) == normalise(via_zones.collect())
 
 
 def test_etl_run_twice_gives_the_same_tables(spark, small_tables, scratch):
