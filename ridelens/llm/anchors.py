@@ -17,7 +17,8 @@ import pyarrow as pa
 
 STEP = 1 << 17
 LONGEST_RUN = 64
-LONG_WORD = 4096
+# A polynomial modulo 2^64 tells some patterned words of 1024 bytes or more not apart, so long words are hashed otherwise.
+LONG_WORD = 256
 _BASE = 0x9E3779B97F4A7C15
 _RANDOM = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -38,7 +39,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 class Rolling:
     """Hashes of any stretch of up to ``STEP`` and some symbols, from prefix sums of one polynomial."""
 
-    def __init__(self, room: int = 2 * LONG_WORD):
+    def __init__(self, room: int = 1 << 13):
         self.up, self.down = _powers(_BASE, STEP + room), _powers(pow(_BASE, -1, 1 << 64), STEP + room)
 
     def prefix(self, values: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.blocks import NO_ID
-from ridelens.llm.storage import stored
+from ridelens.llm.storage import broadcast_if_small, stored
 from ridelens.llm.url_rules import LOWER, UPPER
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -39,12 +39,6 @@ def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return docs.select("place", F.posexplode(words(F.col("text"))).alias("pos", "term")).join(terms, "term")
 
 
-def _broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
-    """``df``, stored; marked for broadcast if it has at most ``most_rows`` rows, else left to a shuffled join."""
-    kept = stored(df, "terms")
-    return F.broadcast(kept) if kept.count() <= most_rows else kept
-
-
 def _occurrences(array: Column, value: Column) -> Column:
     return F.size(F.filter(array, lambda x: x == value))
 
@@ -57,9 +51,9 @@ def candidates(docs: DataFrame, dealt: DataFrame, items: DataFrame, window: int,
     """
     wanted = phrases(items, window)
     terms = stored(wanted.select("phrase", "item_ids", F.posexplode("phrase").alias("offset", "term")), "phrases")
-    vocabulary = _broadcast_if_small(terms.select("term").distinct())
+    vocabulary = broadcast_if_small(terms.select("term").distinct())
     frequency = _postings(docs, vocabulary).groupBy("term").agg(F.count("*").alias("postings"))
-    lookups = _broadcast_if_small(
+    lookups = broadcast_if_small(
         terms.join(frequency, "term")
         .groupBy("phrase")
         .agg(F.array_sort(F.collect_list(F.struct("postings", "term", "offset"))).alias("rare"), F.first("item_ids").alias("item_ids"))
@@ -114,7 +108,8 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, slack: i
             c["start"].alias("start"), (F.size(c["phrase"]) + slack).alias("length"), c["item_ids"].alias("item_ids")
         ),
     )
-    empty = F.array().cast("array<struct<start:int,length:int,item_ids:array<bigint>>>")
+    item_id = items.schema["item_id"].dataType.simpleString()
+    empty = F.array().cast(f"array<struct<start:int,length:int,item_ids:array<{item_id}>>>")
     own = [c for c in docs.columns if c not in ("place", "words", "matches")]
     return (
         dealt.join(found, "place", "left")

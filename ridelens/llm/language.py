@@ -95,17 +95,17 @@ def fit_language_model(
 ) -> LanguageModel:
     """Dictionaries and least scores from ``labelled`` (``text, lang``).
 
-    The sample is bounded: about ``sample_docs`` texts per language, chosen by hash, of which the
+    The sample is bounded: about ``sample_docs`` different texts per language, chosen by hash, of which the
     first ``doc_bytes`` bytes fill up to ``dictionary_bytes``.  Every fourth text, and those for which there is
     no room, stay out of the dictionaries; the least scores are set so that about a share ``lost`` of them
     would be rejected.  Rows with NULL text or lang don't count.
     """
     known = labelled.where("text is not null and lang is not null").select("lang", "text")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    order = F.xxhash64("text")
+    counts = {r["lang"]: max(1, r["n"]) for r in known.groupBy("lang").agg(F.approx_count_distinct(order).alias("n")).collect()}
     if not counts:
         return LanguageModel({}, **options)
     rates = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_docs / n))])
-    order = F.xxhash64("text")
     rows = (
         known.where(F.shiftrightunsigned(order, 11) / F.lit(float(1 << 53)) < rates[F.col("lang")])
         .select("lang", order.alias("h"), F.substring("text", 1, max(doc_bytes, LENGTHS[-1])).alias("text"))

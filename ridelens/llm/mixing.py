@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.llm.storage import broadcast_if_small
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -58,13 +60,13 @@ def repetition_plan(docs: DataFrame, max_repeats: float = 3.0, seed: int = 0, we
     of its own; a source without words has target 0 and takes nothing.
     """
     sized = docs.withColumn("mix_size", word_count(F.col("text")))
-    targets = source_targets(
-        docs.select("source", word_count(F.col("text")).alias("size")), max_repeats, weight
-    ).select(
+    targets = source_targets(docs.select("source", word_count(F.col("text")).alias("size")), max_repeats, weight).select(
         F.col("source").alias("mix_source"),
         F.col("source_size").alias("mix_source_size"),
         F.col("target").alias("mix_target"),
     )
+    # Known before the join, so that no text is sent anywhere to meet its source's target.
+    targets = broadcast_if_small(targets, "targets")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
     rate = F.when(F.col("mix_source_size") > 0, F.col("mix_target") / F.col("mix_source_size")).otherwise(0.0)
     return (
