@@ -19,6 +19,8 @@ ASKED = "part long, block long, size int, grams binary, counts binary"
 TOTALS = "part long, block long, size int, counts binary"
 ADDED = "n_words long, log_score double, fluency double"
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+# N-grams are told apart by 56 bits; each further byte would add a fifth to the exchange.
+_KEPT_BITS = ~np.uint64(0xFF)
 
 
 def _steps(ascending: np.ndarray) -> np.ndarray:
@@ -38,49 +40,63 @@ class _Words:
         symbols = as_words(*text_bytes(table["text"]), Rolling())
         self.words, self.sizes = symbols.word_hash, symbols.sizes
         self.place = np.arange(len(self.words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.made: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Last positions of the n-grams inside one document, and their hashes."""
-        last = np.flatnonzero(self.place >= n - 1)
-        h = np.zeros(len(last), np.uint64)
-        for back in range(n - 1, -1, -1):
-            h = mixed(h * _STEP + self.words[last - back])
-        return last, h
-
-    def asked(self, n: int, shorter: _Known | None) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct n-grams that may recur, in order of hash, and their counts in the block.
-
-        An n-gram can only recur if both its shorter grams do.
+        if n not in self.made:
+            last = np.flatnonzero(self.place >= n - 1)
+            h = np.zeros(len(last), np.uint64)
+            for back in range(n - 1, -1, -1):
+                h = mixed(h * _STEP + self.words[last - back])
+            self.made[n] = last, h & _KEPT_BITS
+        return self.made[n]
+
+    def elsewhere(self, n: int, totals: _Known) -> np.ndarray:
+        """For every position, how often the n-gram that ends there occurs in other documents."""
+        last, grams = self.grams(n)
+        found = totals.of(grams)
+        # One occurrence is its own document's; only more frequent ones need their document's count.
+        many = np.flatnonzero(found > 1)
+        document = np.repeat(np.arange(len(self.sizes), dtype=np.uint64), self.sizes)[last[many]]
+        _, at, own = np.unique(mixed(grams[many] + document * _STEP), return_inverse=True, return_counts=True)
+        found[found == 1] = 0
+        found[many] -= own[at]
+        out = np.zeros(len(self.words), np.int64)
+        out[last] = found
+        return out
+
+    def asked(self, n: int, shorter: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct n-grams that other documents may have, in order of hash, and their counts in the block.
+
+        Another document can only have an n-gram if it has both its shorter grams; ``shorter`` counts these.
         """
         last, grams = self.grams(n)
-        if shorter:
-            seen = np.zeros(len(self.words), bool)
-            where, parts_of = self.grams(n - 1)
-            seen[where] = shorter.of(parts_of) > 0
-            grams = grams[seen[last] & seen[last - 1]]
+        if shorter is not None:
+            grams = grams[(shorter[last] > 0) & (shorter[last - 1] > 0)]
         ordered = np.sort(grams)
         start, end = runs_of(ordered)
         return ordered[start], (end - start).astype(np.int32)
 
-    def known(self, totals: pa.Table, order: int) -> list[_Known]:
-        """Corpus counts of the n-grams of 1 to ``order`` words, from the totals that the block got back."""
-        found: list[_Known] = []
+    def known(self, totals: pa.Table, order: int) -> list[np.ndarray]:
+        """For n from 1 to ``order``, the counts of :meth:`elsewhere`, from the totals that the block got back."""
+        found: list[np.ndarray] = []
         totals = totals.sort_by("part")
         for n in range(1, order + 1):
             grams, _ = self.asked(n, found[-1] if found else None)
             own = totals.filter(pa.array(np.equal(totals["size"].to_numpy(), n)))
-            found.append(_Known(grams, column_of(own, "counts", np.int64)))
+            found.append(self.elsewhere(n, _Known(grams, column_of(own, "counts", np.int64))))
         return found
 
 
 class _Known:
-    """Corpus counts of n-grams in order of hash; 0 for those that occur once."""
+    """Corpus counts of n-grams in order of hash."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         self.grams, self.counts = grams, counts
 
     def of(self, grams: np.ndarray) -> np.ndarray:
-        """Count of every n-gram; 0 where it occurs once."""
+        """Count of every n-gram; 0 if it isn't known."""
         if not len(self.grams):
             return np.zeros(len(grams), np.int64)
         at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
@@ -110,7 +126,6 @@ def _total(table: pa.Table) -> pa.Table:
     order = np.argsort(grams, kind="stable")
     start, _ = runs_of(grams[order])
     distinct, sums = grams[order][start], np.add.reduceat(counts[order].astype(np.int64), start)
-    sums[sums == 1] = 0
     back = [sums[np.searchsorted(distinct, own)] for own in each]
     return table_of(list(zip(*(table[c].to_pylist() for c in ("part", "block", "size")), back)), TOTALS)
 
@@ -121,21 +136,16 @@ def _score(order: int, backoff: float, total: int, schema: pa.Schema):
             return schema.empty_table()
         block = _Words(docs)
         known = block.known(totals, order)
-        count = [np.full(len(block.words), float(total))]
         logs = np.zeros(len(block.words))
         for n in range(1, order + 1):
-            last, grams = block.grams(n)
-            found = np.zeros(len(block.words))
-            found[last] = known[n - 1].of(grams)
+            found = known[n - 1].astype(np.float64)
             if n == 1:
-                found = np.maximum(found, 1)
-                logs = np.log(found / total)
+                logs = np.log(np.maximum(found, 1) / total)
             else:
-                context = np.concatenate([[1.0], count[-1][:-1]]) if len(found) else found
+                context = np.concatenate([[1], known[n - 2][:-1]]) if len(found) else found
                 hit = found > 0
-                logs[last] += np.log(backoff)
+                logs[block.grams(n)[0]] += np.log(backoff)
                 logs[hit] = np.log(found[hit] / context[hit])
-            count.append(found)
         sums = np.concatenate([[0.0], np.cumsum(logs)])
         ends = np.cumsum(block.sizes)
         log_score = sums[ends] - sums[ends - block.sizes]
@@ -149,14 +159,15 @@ def _score(order: int, backoff: float, total: int, schema: pa.Schema):
 def score_fluency(docs: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = 1 << 22) -> DataFrame:
     """``docs`` (``doc_id, text``) with the log score of each text under a model of the whole corpus.
 
-    Words are cut at blanks.  A word scores the count of the longest n-gram (up to ``order`` words) that ends with it
-    and occurs at least twice in the corpus, over the count of the n-gram without it, times ``backoff`` for every
-    longer n-gram tried; a word of its own scores its count over all words.  Adds ``n_words``, ``log_score`` (the
+    Words are cut at blanks.  All counts leave out the document that is scored, which would otherwise make
+    any nonsense look familiar.  A word scores the count of the longest n-gram (up to ``order`` words) that ends with it
+    and occurs in another document, over the count of the n-gram without it, times ``backoff`` for every
+    longer n-gram tried; a word of its own scores its count, at least 1, over all words.  Adds ``n_words``, ``log_score`` (the
     sum of natural logarithms) and ``fluency`` (their mean; 0 without words).  NULL texts have no words.
 
     The count table of each n is dealt by hash.  Blocks of documents send their n-grams with local
-    counts, so that a frequent one is one entry for each block, and get back the sums alone, in the order sent.  An
-    n-gram can only recur if both its shorter grams do, so others aren't sent.
+    counts, so that a frequent one is one entry for each block, and get back the sums alone, in the order sent.  Another
+    document can only have an n-gram if it has both its shorter grams, so others aren't sent.
     """
     total = text_size(docs)
     n_words = docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 1

@@ -214,19 +214,21 @@ def test_texts_in_no_learned_language_are_rejected(spark):
 
 def test_fluency_matches_counts(spark, rows, docs, none):
     texts = {r[0]: plain.BLANK_CUT.findall(r[1] or "") for r in rows}
-    count = Counter(tuple(w[i : i + n]) for w in texts.values() for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    grams = {i: Counter(tuple(w[i : i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)) for i, w in texts.items()}
+    everywhere = sum(grams.values(), Counter())
     total = sum(map(len, texts.values()))
 
-    def log_score(w, i):
+    def log_score(w, i, own):
+        count = lambda gram: everywhere[gram] - own[gram]
         for n in range(min(3, i + 1), 0, -1):
             gram, tried = tuple(w[i - n + 1 : i + 1]), min(3, i + 1) - n
-            if n == 1 or count[gram] > 1:
-                return math.log(0.4**tried * count[gram] / (count[gram[:-1]] if n > 1 else total))
+            if n == 1 or count(gram):
+                return math.log(0.4**tried * (count(gram) / count(gram[:-1]) if n > 1 else max(1, count(gram)) / total))
 
     for r in score_fluency(docs, order=3, block_bytes=3000).collect():
         w = texts[r["doc_id"]]
         assert r["n_words"] == len(w)
-        assert math.isclose(r["log_score"], sum(log_score(w, i) for i in range(len(w))), abs_tol=1e-6)
+        assert math.isclose(r["log_score"], sum(log_score(w, i, grams[r["doc_id"]]) for i in range(len(w))), abs_tol=1e-6)
     assert score_fluency(none).count() == 0
 
 
