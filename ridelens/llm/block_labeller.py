@@ -29,6 +29,8 @@ ADVERT = "div.ad div.ads div.advert div.advertisement div.sponsor div.sponsored
 FORM = "form form.search form.login div.subscribe form.contact div.form".split()
 COMMENTS = "div.comments section.comments ol.comment div.comment div.replies div.respond ul.discussion".split()
 SHARE = "div.share div.social ul.sharing div.byline div.meta div.toolbar".split()
+# What pages often append to such names.
+SUFFIXES = "box wrap area inner text col list item body slot".split()
 
 
 @lru_cache(1 << 14)
@@ -59,8 +61,13 @@ def _compose(rng: np.random.Generator, words: list[str]) -> str:
     def pick(kinds: list[str]) -> str:
         return kinds[int(rng.integers(len(kinds)))]
 
-    def wrap(kind: str, inner: str) -> str:
+    def wrap(kind: str, inner: str, unknown: float = 0.0) -> str:
         tag, _, name = kind.partition(".")
+        if rng.random() < unknown:
+            # A name that says nothing: only what is inside and around it tells the part.
+            tag, name = "div", "".join(chr(97 + i) for i in rng.integers(0, 26, rng.integers(0, 8)))
+        elif name and rng.random() < 0.3:
+            name += "-" + pick(SUFFIXES)
         attribute = f' {pick(["class", "id"])}="{name}"' if name else ""
         return f"<{tag}{attribute}>{inner}</{tag}>"
 
@@ -73,7 +80,13 @@ def _compose(rng: np.random.Generator, words: list[str]) -> str:
             return ""
         inner = pick(["text", "paragraphs", "links", "both"])
         made = {"text": say(2, 25), "paragraphs": "".join(f"<p>{say(3, 40)}</p>" for _ in range(rng.integers(1, 4)))}
-        return wrap(pick(kinds), made.get(inner) or (f"<h3>{say(1, 5)}</h3>" if inner == "both" else "") + links(rng.integers(2, 7)))
+        if kinds is HEADER and rng.random() < 0.4:
+            made["text"] = made["paragraphs"] = f"<h1>{say(1, 5)}</h1>"
+        listed = inner in ("links", "both")
+        if listed and rng.random() < 0.3:
+            made[inner] = " ".join(f'<a href="/{i}">{say(1, 4)}</a>' for i in range(rng.integers(1, 7)))
+        content = made.get(inner) or (f"<h3>{say(1, 5)}</h3>" if inner == "both" else "") + links(rng.integers(2, 7))
+        return wrap(pick(kinds), content, 0.35 if listed else 0.0)
 
     def paragraph() -> str:
         kind = rng.random()
@@ -85,18 +98,30 @@ def _compose(rng: np.random.Generator, words: list[str]) -> str:
             return f"<blockquote>{say(4, 40, MARK)}</blockquote>"
         if kind < 0.24:
             return f"<p><b>{say(1, 9, MARK)}<br>"
+        if kind < 0.28:
+            return f"<div>{say(4, 80, MARK)}</div>"
         return f"<p>{say(1, 6 if rng.random() < 0.15 else 120, MARK)}" + "</p>" * (rng.random() < 0.9)
 
-    body = "".join(
-        paragraph() + loose(ADVERT + SIDEBAR + NOTICE + SHARE, 0.04) for _ in range(rng.integers(1, 14))
-    )
+    body = [paragraph() + loose(ADVERT + SIDEBAR + NOTICE + SHARE + FORM, 0.05) for _ in range(rng.integers(1, 14))]
     title = f"<h1>{say(2, 14, MARK)}</h1>" if rng.random() < 0.9 else ""
     inside = loose(COMMENTS, 0.15)
     parts = [loose(HEADER, 0.5), loose(MENU, 0.8), loose(NOTICE, 0.3), loose(ADVERT, 0.5), loose(SIDEBAR, 0.25)]
     rng.shuffle(parts)
     after = [loose(SIDEBAR, 0.4), loose(FORM, 0.3), loose(COMMENTS, 0.4), loose(NOTICE, 0.15), loose(ADVERT, 0.2)]
     rng.shuffle(after)
-    page = "".join(parts) + wrap(pick(ARTICLE), title + loose(SHARE, 0.2) + body + inside) + "".join(after) + loose(FOOTER, 0.8)
+    before, behind = "".join(parts), "".join(after) + loose(FOOTER, 0.8)
+    layout = rng.random()
+    if layout < 0.1:
+        cells = [before, title + "".join(body), behind]
+        page = "<table><tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr></table>"
+    elif layout < 0.18:
+        page = before + title + "".join(body) + behind
+    elif layout < 0.3:
+        cut = int(rng.integers(0, len(body)))
+        first, rest = title + "".join(body[:cut]), "".join(body[cut:]) + inside
+        page = before + wrap(pick(ARTICLE), first, 0.6) + wrap(pick(ARTICLE), rest, 0.6) + behind
+    else:
+        page = before + wrap(pick(ARTICLE), title + loose(SHARE, 0.2) + "".join(body) + inside, 0.4) + behind
     return f"<html><body>{wrap('div.page', page) if rng.random() < 0.3 else page}</body></html>"
 
 
@@ -191,7 +216,7 @@ def _stack(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, there
 
 
-def train_labeller(words: list[str], pages: int = 1000, epochs: int = 6, seed: int = 0) -> Labeller:
+def train_labeller(words: list[str], pages: int = 2000, epochs: int = 6, seed: int = 0) -> Labeller:
     """Fit on ``pages`` composed pages that speak in ``words``; equal arguments give equal weights."""
     rng = np.random.default_rng(seed)
     data = []

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks
-from ridelens.llm.block_labeller import MARK, _compose, features
+from ridelens.llm.block_labeller import MARK, _compose, features, train_labeller
 from ridelens.llm.components import components
 from ridelens.llm.decontamination import candidates, contamination, phrase_matches
 from ridelens.llm.extraction import fit_page_labeller, main_text
@@ -19,12 +19,13 @@ from ridelens.llm.fluency import score_fluency
 from ridelens.llm.language import fit_language_model, predict_language
 from ridelens.llm.mixing import mix_sources, repetition_plan
 from ridelens.llm.nearest import top_k
-from ridelens.llm.page_blocks import page_blocks
+from ridelens.llm.page_blocks import Block, page_blocks
 from ridelens.llm.repeats import byte_rule, cut_repeats, word_rule
 from ridelens.llm.similarity import similar_groups
 from ridelens.llm.url_rules import host_path_rules, judge_urls
 from ridelens.llm.window_index import RunLengthIndex, WaveletIndex
 from tests.llm import plain
+from tests.llm.hand_written_pages import PAGES
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
@@ -242,6 +243,14 @@ def test_main_text_of_composed_pages(spark):
     assert sum(got[i] == t for i, t in enumerate(truth)) >= 60 and got[80] == got[81] == ""
 
 
+def test_main_text_of_pages_written_by_hand():
+    read = [page_blocks(page) for page in PAGES]
+    speech = [w.strip("+") for blocks in read for b in blocks for w in b.text.split()]
+    chosen = train_labeller(speech).label([[Block(b.text.lstrip("+"), b.names, b.linked) for b in blocks] for blocks in read])
+    right = [keep == b.text.startswith("+") for blocks, kept in zip(read, chosen) for b, keep in zip(blocks, kept)]
+    assert len(PAGES) >= 20 and sum(right) >= 0.9 * len(right)
+
+
 def test_blocks_of_broken_markup():
     html = "<head><title>no</title></head><p><b>A&amp;B<br>c<p>d\n e<script>var t='</p>'</script><ul><li>f<li>g</ul><div id='x'>h"
     assert [b.text for b in page_blocks(html)] == ["A&B c", "d e", "f", "g", "h"]
