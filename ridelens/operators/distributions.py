@@ -14,7 +14,7 @@ def nearest_rank_percentiles(
     keys: list[str],
     value: str,
     percentiles: dict[str, float],
-    step: float,
+    step: float = 1,
     mean_name: str | None = None,
     max_name: str | None = None,
     weight: str | None = None,
