@@ -1,10 +1,13 @@
-"""Trips at the same time: the fleet in service at its peak, and trips that could have been shared."""
+"""Trips near each other in time: the fleet in service at its peak, shared trips and vehicles used again."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.functions.clock import micros_between
 from ridelens.operators.cleaning import dedup_trips
 
 
@@ -81,3 +84,61 @@ def pooling_potential(clean: DataFrame, within_seconds: int = 300) -> DataFrame:
         .withColumn("saved_share", F.col("pairs") / F.col("trips"))
         .orderBy("pickup_month", F.col("hvfhs_license_num").asc_nulls_first())
     )
+
+
+def most_links(at: np.ndarray, dropoffs: np.ndarray, pickups: np.ndarray, within: int) -> int:
+    """Largest number of pickups that can each have a dropoff of their own, at most ``within`` earlier.
+
+    ``at`` are distinct moments in order, with their numbers of dropoffs and pickups.  Every pickup takes the
+    earliest dropoff still free and recent enough, which leaves the most for later ones.
+    """
+    arrived = np.cumsum(dropoffs)
+    expired = np.concatenate(([0], arrived))[np.searchsorted(at, at - within, side="left")]
+    links = gone = 0
+    for i in np.flatnonzero(pickups):
+        gone = max(gone, int(expired[i]))
+        taken = min(int(pickups[i]), int(arrived[i]) - gone)
+        gone += taken
+        links += taken
+    return links
+
+
+def vehicle_reuse_by_zone(clean: DataFrame, within_seconds: int = 900) -> DataFrame:
+    """Per month, licence and zone: how many vehicles could take their next passenger where the last one got out.
+
+    A trip can follow another of the same licence that ended in its pickup zone at most ``within_seconds`` before, in the same
+    month; ``links`` is the largest number of such pairs with each trip followed once and following once at most.  Pickups
+    and dropoffs left over are empty drives to and from the zone.  Repeated rows count once; trips that don't end after
+    their pickup are left out.
+
+    Pickups and dropoffs are first counted per moment.  A task then gets one month of a zone, at most a row per
+    second of it for times in whole seconds, however many trips a busy zone has.
+    """
+    trips = dedup_trips(clean).where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
+
+    def event(time: str, zone: str, pickups: int) -> F.Column:
+        return F.struct(
+            F.col(time).alias("at"), F.col(zone).alias("location_id"), F.lit(pickups).alias("pickups"), F.lit(1 - pickups).alias("dropoffs")
+        )
+
+    events = F.array(event("pickup_datetime", "PULocationID", 1), event("dropoff_datetime", "DOLocationID", 0))
+    place = ["month", "hvfhs_license_num", "location_id"]
+    moments = (
+        trips.select("hvfhs_license_num", F.inline(events))
+        .groupBy("hvfhs_license_num", "location_id", "at")
+        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
+        .withColumn("month", F.date_format(F.to_date("at"), "yyyy-MM"))
+        .withColumn("at", micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at")))
+    )
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("at")
+        links = most_links(*(rows[c].to_numpy() for c in ("at", "dropoffs", "pickups")), within_seconds * 1_000_000)
+        return rows[place].head(1).assign(pickups=rows["pickups"].sum(), dropoffs=rows["dropoffs"].sum(), links=links)
+
+    return (
+        moments.groupBy(*place)
+        .applyInPandas(link, "month string, hvfhs_license_num string, location_id int, pickups bigint, dropoffs bigint, links bigint")
+        .withColumns({"empty_arrivals": F.col("pickups") - F.col("links"), "empty_departures": F.col("dropoffs") - F.col("links")})
+        .orderBy("month", F.col("hvfhs_license_num").asc_nulls_first(), "location_id")
+    )

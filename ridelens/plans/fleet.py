@@ -1,4 +1,4 @@
-"""Queries over trips that happen at the same time."""
+"""Queries over trips that happen at the same time or right after one another."""
 
 from __future__ import annotations
 
@@ -46,3 +46,8 @@ POOLING_POTENTIAL_SQL = (
     "SELECT pickup_month, hvfhs_license_num, CAST(SUM(n) AS BIGINT) AS trips, CAST(SUM(n // 2) AS BIGINT) AS pairs, "
     "SUM(n // 2) / SUM(n) AS saved_share FROM c GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST"
 )
+
+
+def vehicle_reuse_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that could take their next passenger where the last one got out, and the empty drives left, per zone."""
+    return fleet.vehicle_reuse_by_zone(clean(spark, tables_dir))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelens.operators import routes
 from ridelens.operators import zones as zone_ops
 from ridelens.plans.companies import nearest_rank_sql
 from ridelens.plans.core import clean, trips
 from ridelens.plans.sql_fragments import CLEAN_CTE, miles_avg, miles_sum, money_avg, money_sum
+from ridelens.session import fresh_work_dir
 from ridelens.sources.trips import read_table
 
 
@@ -204,3 +206,9 @@ def _surcharge_sql() -> str:
 
 
 SURCHARGE_RECONCILIATION_SQL = _surcharge_sql()
+
+
+def zone_travel_time_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical travel time between every two zones, by way of other zones where too few trips join them."""
+    direct = routes.direct_times(clean(spark, tables_dir), zones(spark, tables_dir))
+    return routes.travel_time_matrix(direct, fresh_work_dir(spark, "travel-times"))

@@ -21,29 +21,16 @@ from ridelens.operators.report import combined_run_report
 from ridelens.operators.versions import version_difference, with_row_keys
 from ridelens.plans import compaction, revisions
 from ridelens.plans.etl import clean_mixed_deliveries
-from ridelens.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from ridelens.schema import TRIP_COLUMNS
 from ridelens.sinks.files import write_csv
 from ridelens.sources.aggregates import read_monthly_runs
 from ridelens.sources.catalog import file_catalog
 from ridelens.sources.trips import scan_mixed_layouts
+from tests.trip_rows import at, trip, trips
 
 NAN = math.nan
 
 
-def at(text: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(text)
-
-
-def trip(month: str = "2025-01", **values) -> tuple:
-    """One trip row, valid unless told otherwise."""
-    base = {"trip_miles": 2.0, "base_passenger_fare": 10.0, "hvfhs_license_num": "HX0201", "file_month": month}
-    return tuple((base | values).get(c) for c in TRIP_COLUMNS)
-
-
-def trips(spark, rows):
-    return spark.createDataFrame(rows, TRIP_SCHEMA)
-
-
 def test_equal_rows_share_a_key_and_others_do_not(spark):
     rows = [("a", "b", 0.0), ("a", "b", -0.0), ("ab", "", 0.0), ("a", None, NAN), ("a", None, NAN), ("a", "-", NAN), ("a", None, None), ("A", "b", 0.0)]
     got = with_row_keys(spark.createDataFrame(rows, "x string, y string, z double")).collect()
