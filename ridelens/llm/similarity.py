@@ -22,7 +22,10 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 GROUPS = 512
 LEAF = 16
-PROFILE = "docs binary, sizes binary, keys binary, grams binary, counts binary"
+# Hash cells in which the holders of all shingles are counted, and ranges in which these counts are summed up.
+CELLS, RANGES = 1 << 18, 16
+PROFILE = "docs binary, sizes binary, keys binary, part long, holders binary"
+HOLDERS = "part long, holders binary"
 POINTS = "part long, docs binary, sizes binary, keys binary, points binary, grams binary, holders binary"
 SETS = "group long, left long, right long, chunk long, doc long, grams binary"
 
@@ -46,10 +49,11 @@ class Rule:
 class Sets:
     """The shingle sets of a table's documents, in order of id.
 
-    ``grams`` holds each set's distinct hashes, one set after another, those in ``heavy`` last.
+    ``grams`` holds each set's distinct hashes, one set after another; with ``spread``, which tells how common the
+    shingles of each hash cell are, the rarest come first.
     """
 
-    def __init__(self, table: pa.Table, rule: Rule, heavy: np.ndarray):
+    def __init__(self, table: pa.Table, rule: Rule, spread: np.ndarray | None = None):
         ids = table["doc_id"].cast(pa.int64()).fill_null(NO_ID).to_numpy()
         order = np.argsort(ids, kind="stable")
         self.ids = ids[order]
@@ -64,11 +68,11 @@ class Sets:
         for i in range(rule.words):
             there = i < length
             grams = np.where(there, mixed(grams * _STEP + words[np.where(there, first + i, 0)]), grams) if len(words) else grams
-        late = heavy[np.minimum(np.searchsorted(heavy, grams), len(heavy) - 1)] == grams if len(heavy) else 0
-        place = doc * 2 + late
-        place = place.astype(np.uint16 if len(sizes) < 1 << 15 else np.int64)
-        by_gram = np.argsort(grams)
-        sort = by_gram[np.argsort(place[by_gram], kind="stable")]
+        sort = np.argsort(grams)
+        if spread is not None:
+            sort = sort[np.argsort(spread[cell_of(grams[sort])], kind="stable")]
+        place = doc.astype(np.uint16 if len(sizes) < 1 << 16 else np.int64)
+        sort = sort[np.argsort(place[sort], kind="stable")]
         grams, doc = grams[sort], doc[sort]
         new = np.ones(len(grams), bool)
         new[1:] = (grams[1:] != grams[:-1]) | (doc[1:] != doc[:-1])
@@ -79,6 +83,11 @@ class Sets:
         self.keys = mixed(sums[self.begins + self.sizes] - sums[self.begins] + self.sizes.astype(np.uint64))
 
 
+def cell_of(grams: np.ndarray) -> np.ndarray:
+    """The hash cell of each shingle."""
+    return (grams & np.uint64(CELLS - 1)).astype(np.int64)
+
+
 def points_of(grams: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     """For each of ``n`` sets, how many of its elements fall into each of the hash groups."""
     cell = owner * GROUPS + (grams >> np.uint64(55)).astype(np.int64)
@@ -131,21 +140,34 @@ def _spanning(points: np.ndarray, sizes: np.ndarray, rule: Rule, verify=None) ->
     return links
 
 
-def _profile(rule: Rule, share: float):
-    """Sizes and hashes of the sets, and the shingles that many documents of a slice hold."""
+def _profile(rule: Rule):
+    """Sizes and hashes of the sets; after a task's last slice also how many shingles of its sets fall into each hash cell."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders, none = np.zeros(CELLS, np.int64), np.zeros(0, np.int64)
         for table in text_slices(batches):
-            sets = Sets(table, rule, np.zeros(0, np.uint64))
-            ordered = np.sort(sets.grams)
-            start, end = runs_of(ordered)
-            often = end - start > max(8, share * len(sets.ids))
-            row = (sets.ids, sets.sizes, sets.keys, ordered[start][often], (end - start)[often])
-            yield from table_of([row], PROFILE).to_batches()
+            sets = Sets(table, rule)
+            holders += np.bincount(cell_of(sets.grams), minlength=CELLS)
+            yield from table_of([(sets.ids, sets.sizes, sets.keys, None, none)], PROFILE).to_batches()
+        if holders.any():
+            counts = enumerate(np.split(holders, RANGES))
+            yield from table_of([(none, none, none, part, x) for part, x in counts], PROFILE).to_batches()
 
     return profile
 
 
+def _sum_holders(table: pa.Table) -> pa.Table:
+    total = np.sum(arrays_of(table, "holders", np.int64), axis=0)
+    return table_of([(table["part"][0].as_py(), total)], HOLDERS)
+
+
+def _spread(profile: DataFrame) -> np.ndarray:
+    """How common the shingles of each hash cell are in the whole corpus, in eighths of a power of two."""
+    counts = profile.where("part IS NOT NULL").select("part", "holders").groupBy("part").applyInArrow(_sum_holders, HOLDERS)
+    holders = column_of(counts.orderBy("part").toArrow(), "holders", np.int64)
+    return (8 * np.log2(1 + holders)).clip(0, 255).astype(np.uint8) if len(holders) else np.zeros(CELLS, np.uint8)
+
+
 def _unpack(batches):
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -154,20 +176,13 @@ def _unpack(batches):
         yield pa.record_batch({"id": ids, "n_shingles": sizes, "set_key": keys})
 
 
-def _heavy(batches):
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        grams = column_of(table, "grams", np.uint64).view(np.int64)
-        yield pa.record_batch({"gram": grams, "n": column_of(table, "counts", np.int64)})
-
-
-def _ask(rule: Rule, heavy: np.ndarray, parts: int):
+def _ask(rule: Rule, spread: np.ndarray, parts: int):
     """The prefix elements of a block's sets, only of those in ``firsts``; equal sets ask once."""
 
     def ask(docs: pa.Table, firsts: pa.Table) -> pa.Table:
         if not docs.num_rows or not firsts.num_rows:
             return table_of([], ASK)
-        sets = Sets(_only(docs, firsts["first"].to_numpy()), rule, heavy)
+        sets = Sets(_only(docs, firsts["first"].to_numpy()), rule, spread)
         sent = np.sort(mixed(sets.grams[ragged(sets.begins, rule.prefix(sets.sizes))]) | np.uint64(1))
         start, end = runs_of(sent)
         sent = sent[start] - (end - start == 1).astype(np.uint64)
@@ -182,14 +197,14 @@ def _only(docs: pa.Table, ids: np.ndarray) -> pa.Table:
     return docs.filter(pa.array(np.isin(own, ids)))
 
 
-def _send_points(rule: Rule, heavy: np.ndarray, parts: int):
+def _send_points(rule: Rule, spread: np.ndarray, parts: int):
     """Distinct sets of a block as points, to every hash range that holds a prefix element they share with others."""
 
     def send(docs: pa.Table, common: pa.Table) -> pa.Table:
         names = np.sort(column_of(common, "numbers", np.uint64))
         if not docs.num_rows or not len(names):
             return table_of([], POINTS)
-        sets = Sets(docs, rule, heavy)
+        sets = Sets(docs, rule, spread)
         one = np.zeros(len(sets.ids), bool)
         one[np.unique(sets.keys, return_index=True)[1]] = True
         at = ragged(sets.begins, np.where(one, rule.prefix(sets.sizes), 0))
@@ -270,7 +285,7 @@ def _fetch(rule: Rule):
         if not docs.num_rows or not wanted.num_rows:
             return table_of([], SETS)
         names = wanted["doc"].to_numpy()
-        sets = Sets(_only(docs, names), rule, np.zeros(0, np.uint64))
+        sets = Sets(_only(docs, names), rule)
         at = np.searchsorted(sets.ids, names)
         rows = []
         for i, group, left, right, chunk in zip(at, *(wanted[c].to_pylist() for c in ("group", "left", "right", "chunk"))):
@@ -320,7 +335,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block_byt
     with equal ids count as one document; a NULL id sorts before all others.
 
     Equal sets are merged first, so copies cost nothing further.  Linked sets share an element
-    among their first few in a common order, with the corpus's frequent shingles last; sets that do so meet
+    among their first few in a common order.  The rarest shingles of the corpus come first in it, so few sets do; these meet
     as points in an R-tree over counts per hash group, which leaves pairs that may be similar.
     Their groups then fetch the whole sets and verify them.  A group of over ``chunk_grams`` elements is cut
     into chunks that meet pairwise.  Within a group only links that hold it together are made, never all pairs.
@@ -329,18 +344,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, block_byt
     total = text_size(docs)
     texts = docs.select("doc_id", "text")
     blocked = texts.select("*", in_blocks(total, block_bytes))
-    profile = stored(texts.mapInArrow(_profile(rule, 0.01), PROFILE), "set-profile")
-    sizes = profile.select("docs", "sizes", "keys").mapInArrow(_unpack, "id long, n_shingles long, set_key long")
-    least = 0.005 * docs.count()
-    often = profile.select("grams", "counts").mapInArrow(_heavy, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    heavy = np.sort(np.array([r["gram"] for r in often.where(F.col("n") > least).select("gram").collect()], np.int64).view(np.uint64))
+    profile = stored(texts.mapInArrow(_profile(rule), PROFILE), "set-profile")
+    sizes = profile.where("part IS NULL").select("docs", "sizes", "keys").mapInArrow(_unpack, "id long, n_shingles long, set_key long")
+    spread = _spread(profile)
 
     first = sizes.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
     firsts = first.select("first", in_blocks(total, block_bytes, "first"))
     parts = 1 + total // (4 * block_bytes)
-    asked = blocked.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(_ask(rule, heavy, parts), ASK)
+    asked = blocked.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(_ask(rule, spread, parts), ASK)
     common = asked.groupBy("part").applyInArrow(shared_numbers, ASK)
-    near = blocked.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(_send_points(rule, heavy, parts), POINTS)
+    near = blocked.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(_send_points(rule, spread, parts), POINTS)
     groups = components(near.groupBy("part").applyInArrow(_candidates(rule), "a long, b long"))
     members = groups.union(groups.select("component", "component").distinct()).toDF("doc", "group")
     elements = members.join(sizes.select(F.col("id").alias("doc"), "n_shingles").dropDuplicates(["doc"]), "doc")
