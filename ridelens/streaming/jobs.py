@@ -20,6 +20,7 @@ from ridelens.operators.cleaning import clean_trips, quarantine_trips, with_trip
 from ridelens.operators.metrics import monthly_columns, trip_partials
 from ridelens.schema import CLEAN_TRIP_SCHEMA, MONTHLY_METRICS_DDL, QUARANTINE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from ridelens.functions.trips import valid_filter
+from ridelens.sinks.files import open_partitions
 from ridelens.streaming.common import (
     batch_log_sink,
     in_span,
@@ -57,30 +58,31 @@ def ingest_trips(
     finished when ``available_now``).
     """
     stream = trip_file_stream(spark, source, files_per_trigger)
-    valid = (
-        _trigger(
-            clean_trips(stream)
-            .writeStream.format("parquet")
-            .partitionBy("pickup_month")
-            .option("checkpointLocation", os.path.join(checkpoint_dir, "cleaned"))
-            .option("path", store_dir),
-            available_now,
-            interval,
-        ).start()
-    )
-    rejected = (
-        _trigger(
-            quarantine_trips(stream)
-            .writeStream.format("parquet")
-            .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine"))
-            .option("path", quarantine_dir),
-            available_now,
-            interval,
-        ).start()
-    )
-    if available_now:
-        run_to_end(valid)
-        run_to_end(rejected)
+    with open_partitions(spark):
+        valid = (
+            _trigger(
+                clean_trips(stream)
+                .writeStream.format("parquet")
+                .partitionBy("pickup_month")
+                .option("checkpointLocation", os.path.join(checkpoint_dir, "cleaned"))
+                .option("path", store_dir),
+                available_now,
+                interval,
+            ).start()
+        )
+        rejected = (
+            _trigger(
+                quarantine_trips(stream)
+                .writeStream.format("parquet")
+                .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine"))
+                .option("path", quarantine_dir),
+                available_now,
+                interval,
+            ).start()
+        )
+        if available_now:
+            run_to_end(valid)
+            run_to_end(rejected)
     return valid, rejected
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ridelens.sinks import files
+from ridelens.streaming import jobs as streams
+from tests.files import sample_rows, trips_frame
 
 
 @pytest.fixture
@@ -49,3 +53,17 @@ def test_a_limit_set_by_the_session_stays(spark, scratch, open_files):
         assert open_files == [5] and spark.conf.get(files.OPEN_FILES_KEY) == "5"
     finally:
         spark.conf.unset(files.OPEN_FILES_KEY)
+
+
+@pytest.fixture
+def delivery(spark, scratch):
+    """A folder with one monthly delivery."""
+    raw = os.path.join(scratch, "raw")
+    trips_frame(spark, sample_rows()).write.parquet(os.path.join(raw, "trips_2025-01.parquet"))
+    return raw
+
+
+def test_streamed_trips_are_not_sorted_either(spark, scratch, delivery, open_files):
+    folders = (os.path.join(scratch, name) for name in ("cleaned", "quarantine", "checkpoint"))
+    streams.ingest_trips(spark, os.path.join(delivery, "*", "*.parquet"), *folders)
+    assert open_files == [files.OPEN_FILES] * 2
