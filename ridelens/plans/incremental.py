@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ridelens.operators.cleaning import clean_trips
 from ridelens.operators.metrics import merge_trip_partials, monthly_columns, partial_trip_aggregate
 from ridelens.schema import CLEAN_TRIP_SCHEMA, MONTHLY_METRICS_DDL, TRIP_SCHEMA
+from ridelens.sinks.files import write_cleaned_partitioned
 from ridelens.sources.files import deliveries
 from ridelens.sources.trips import DEFAULT_MONTH_PATTERN, scan_months
 
@@ -73,12 +74,7 @@ def load_delivery(
     raw = scan_months(spark, raw_dir, [month], pattern, schema=TRIP_SCHEMA)
     seen = Observation(f"delivery_{month}")
     cleaned = clean_trips(raw).observe(seen, F.count(F.lit(1)).alias("rows")).drop("file_month")
-    (
-        cleaned.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("pickup_month")
-        .parquet(delivery_folder(store_dir, month))
-    )
+    write_cleaned_partitioned(cleaned, delivery_folder(store_dir, month))
     return int(seen.get["rows"])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ridelens.plans import incremental
 from ridelens.sinks import files
 from ridelens.streaming import jobs as streams
 from tests.files import sample_rows, trips_frame
@@ -67,3 +68,8 @@ def test_streamed_trips_are_not_sorted_either(spark, scratch, delivery, open_fil
     folders = (os.path.join(scratch, name) for name in ("cleaned", "quarantine", "checkpoint"))
     streams.ingest_trips(spark, os.path.join(delivery, "*", "*.parquet"), *folders)
     assert open_files == [files.OPEN_FILES] * 2
+
+
+def test_loaded_deliveries_are_not_sorted_either(spark, scratch, delivery, open_files):
+    incremental.load_delivery(spark, delivery, os.path.join(scratch, "store"), "2025-01")
+    assert open_files == [files.OPEN_FILES]
